@@ -374,3 +374,202 @@ def channel_quantiles(values: DataFrame, accuracy: int = 10000) -> DataFrame:
     g = v.groupBy(*SHARD, "mnemonic").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return g.select(*SHARD, "mnemonic", "n", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the stored tables as views), used by the tests
+# to check the operators above on whole tables.
+# --------------------------------------------------------------------------
+
+SAMPLE_ROWS_SQL = """
+SELECT v.wellbore_id, v.record_id, v.idx_id, v.mnemonic, v.value, v.value_str, i.date, i.depth
+FROM telemetry_values v JOIN telemetry_index i
+  ON v.wellbore_id = i.wellbore_id AND v.record_id = i.record_id AND v.idx_id = i.id
+"""
+
+WINDOW_VALUES_SQL = """
+SELECT v.wellbore_id, v.record_id, v.idx_id, v.mnemonic, v.value, v.value_str
+FROM telemetry_values v
+WHERE v.record_id IN (1, 11, 12) AND EXISTS (
+  SELECT 1 FROM telemetry_index i
+  WHERE i.wellbore_id = v.wellbore_id AND i.record_id = v.record_id AND i.id = v.idx_id
+    AND i.date BETWEEN TIMESTAMP '2024-03-18 00:00:00' AND TIMESTAMP '2024-04-01 00:00:00')
+"""
+
+LOCAL_SAMPLE_TIMES_SQL = """
+SELECT w.id AS well_id, i.wellbore_id, i.record_id, i.id, i.date,
+  CASE WHEN regexp_full_match(w.logs_offset, '[+-][0-9]{2}:[0-9]{2}') THEN
+    i.date + to_seconds(
+      (CASE WHEN substr(w.logs_offset, 1, 1) = '-' THEN -1 ELSE 1 END)
+      * (CAST(substr(w.logs_offset, 2, 2) AS BIGINT) * 3600
+         + CAST(substr(w.logs_offset, 5, 2) AS BIGINT) * 60)
+      - w.timeshift) END AS local_date
+FROM telemetry_index i JOIN wells w ON w.wellbore_id = i.wellbore_id
+"""
+
+FILLED_CHANNEL_GRID_SQL = """
+WITH r AS (
+  SELECT v.wellbore_id, v.record_id, i.id, v.mnemonic, v.value
+  FROM telemetry_values v JOIN telemetry_index i
+    ON v.wellbore_id = i.wellbore_id AND v.record_id = i.record_id AND v.idx_id = i.id
+  WHERE v.record_id IN (1, 11, 12)
+    AND i.date BETWEEN TIMESTAMP '2024-03-18 00:00:00' AND TIMESTAMP '2024-04-01 00:00:00'),
+s AS (SELECT DISTINCT wellbore_id, record_id, id FROM r),
+c AS (SELECT DISTINCT wellbore_id, record_id, mnemonic FROM r),
+d AS (SELECT DISTINCT wellbore_id, record_id, id, mnemonic, value FROM r)
+SELECT DISTINCT s.wellbore_id, s.record_id, s.id, c.mnemonic,
+  coalesce(d.value, 0.0) AS value, d.id IS NULL AS filled
+FROM s JOIN c USING (wellbore_id, record_id)
+LEFT JOIN d ON d.wellbore_id = s.wellbore_id AND d.record_id = s.record_id
+  AND d.id = s.id AND d.mnemonic = c.mnemonic
+"""
+
+SAMPLE_ACTIVITY_SQL = """
+WITH s AS (
+  SELECT DISTINCT v.wellbore_id, v.record_id, i.id
+  FROM telemetry_values v JOIN telemetry_index i
+    ON v.wellbore_id = i.wellbore_id AND v.record_id = i.record_id AND v.idx_id = i.id),
+a AS (
+  SELECT DISTINCT s.wellbore_id, s.record_id, s.id, coalesce(v.value, 0.0) AS code
+  FROM s LEFT JOIN telemetry_values v
+    ON v.wellbore_id = s.wellbore_id AND v.record_id = s.record_id AND v.idx_id = s.id
+   AND v.mnemonic = 'ACTC')
+SELECT a.wellbore_id, a.record_id, a.id, a.code,
+  coalesce(c.name_ru, CASE WHEN a.code = floor(a.code)
+    THEN CAST(CAST(floor(a.code) AS BIGINT) AS VARCHAR) ELSE CAST(a.code AS VARCHAR) END) AS activity
+FROM a LEFT JOIN activity_codes c ON CAST(c.id AS DOUBLE) = a.code
+"""
+
+ACTIVITY_EXTREMES_OBSERVED_SQL = """
+WITH r AS (
+  SELECT v.wellbore_id, v.record_id, i.id, i.date, v.mnemonic, v.value
+  FROM telemetry_values v JOIN telemetry_index i
+    ON v.wellbore_id = i.wellbore_id AND v.record_id = i.record_id AND v.idx_id = i.id),
+code AS (
+  SELECT wellbore_id, record_id, id, min(coalesce(value, 0.0)) AS code
+  FROM r WHERE mnemonic = 'ACTC' GROUP BY ALL),
+m AS (
+  SELECT r.*, coalesce(code.code, 0.0) AS code FROM r LEFT JOIN code USING (wellbore_id, record_id, id)
+  WHERE r.mnemonic NOT IN ('ACTC', 'ACTC2', 'DBTM', 'DMEA', 'DRTM') AND r.value IS NOT NULL)
+SELECT wellbore_id, record_id, code, mnemonic, min(value) AS min_value, max(value) AS max_value,
+  count(*) AS readings,
+  arg_min(id, (value, id)) AS min_id, arg_min(date, (value, id)) AS date_min,
+  arg_min(id, (-value, id)) AS max_id, arg_min(date, (-value, id)) AS date_max
+FROM m GROUP BY wellbore_id, record_id, code, mnemonic
+"""
+
+WIDE_SAMPLES_SQL = """
+WITH r AS (
+  SELECT i.wellbore_id, i.id, i.date, i.depth, v.mnemonic, v.value
+  FROM telemetry_values v JOIN (SELECT DISTINCT * FROM telemetry_index WHERE record_id = 1) i
+    ON v.wellbore_id = i.wellbore_id AND v.record_id = i.record_id AND v.idx_id = i.id
+  WHERE v.record_id = 1)
+SELECT wellbore_id, id, date, depth,
+  max(value) FILTER (WHERE mnemonic = 'ACTC') AS ACTC,
+  max(value) FILTER (WHERE mnemonic = 'DMEA') AS DMEA,
+  max(value) FILTER (WHERE mnemonic = 'HKLA') AS HKLA,
+  max(value) FILTER (WHERE mnemonic = 'WOBA') AS WOBA,
+  max(value) FILTER (WHERE mnemonic = 'RPMA') AS RPMA,
+  max(value) FILTER (WHERE mnemonic = 'SPPA') AS SPPA,
+  coalesce(max(n) > 1, false) AS conflict
+FROM (SELECT *, count(DISTINCT value) OVER (PARTITION BY wellbore_id, id, mnemonic) AS n0,
+        CASE WHEN mnemonic IN ('ACTC', 'DMEA', 'HKLA', 'WOBA', 'RPMA', 'SPPA')
+             THEN count(DISTINCT value) OVER (PARTITION BY wellbore_id, id, mnemonic) END AS n
+      FROM r) t
+GROUP BY wellbore_id, id, date, depth
+"""
+
+AVAILABLE_RECORDS_SQL = """
+WITH c AS (
+  SELECT wellbore_id, record_id, count(*) AS samples FROM telemetry_index
+  WHERE record_id IN (1, 11, 12)
+    AND date BETWEEN TIMESTAMP '2024-03-18 00:00:00' AND TIMESTAMP '2024-04-01 00:00:00'
+  GROUP BY ALL)
+SELECT w.id AS well_id, w.wellbore_id, r.record_id, coalesce(c.samples, 0) AS samples,
+  coalesce(c.samples, 0) > 0 AS available
+FROM wells w CROSS JOIN (VALUES (1), (11), (12)) r(record_id)
+LEFT JOIN c ON c.wellbore_id = w.wellbore_id AND c.record_id = r.record_id
+"""
+
+CURVE_EXTENTS_SQL = """
+WITH b AS (
+  SELECT wellbore_id, record_id, min(date) AS date_min, max(date) AS date_max,
+    min(depth) AS depth_min, max(depth) AS depth_max FROM telemetry_index GROUP BY ALL)
+SELECT c.wellbore_id, c.record_id, c.mnemonic, b.date_min, b.date_max, b.depth_min, b.depth_max
+FROM (SELECT DISTINCT wellbore_id, record_id, mnemonic FROM telemetry_values) c
+LEFT JOIN b USING (wellbore_id, record_id)
+"""
+
+HIGH_WATER_IDS_SQL = """
+WITH bores AS (
+  SELECT wellbore_id FROM wells WHERE wellbore_id IS NOT NULL
+  UNION SELECT wellbore_id FROM telemetry_index),
+s AS (SELECT wellbore_id, record_id, max(id) AS max_id, count(*) AS rows
+      FROM telemetry_index GROUP BY ALL)
+SELECT b.wellbore_id, r.record_id, coalesce(s.max_id, 0) AS max_id, coalesce(s.rows, 0) AS rows
+FROM bores b CROSS JOIN (VALUES (1), (2), (8), (11), (12), (13)) r(record_id)
+LEFT JOIN s ON s.wellbore_id = b.wellbore_id AND s.record_id = r.record_id
+"""
+
+PIVOT_KEY_VIOLATIONS_SQL = """
+SELECT wellbore_id, record_id, idx_id, mnemonic, count(*) AS rows,
+  count(DISTINCT value) AS distinct_values, bool_or(value IS NULL) AS has_null,
+  count(DISTINCT value) > 1 AS conflict
+FROM telemetry_values GROUP BY ALL HAVING count(*) > 1
+"""
+
+EXPORT_KEY_VIOLATIONS_SQL = """
+WITH c AS (
+  SELECT v.wellbore_id, v.record_id, v.idx_id, v.mnemonic, i.date, i.depth, v.value
+  FROM telemetry_values v JOIN telemetry_index i
+    ON v.wellbore_id = i.wellbore_id AND v.record_id = i.record_id AND v.idx_id = i.id
+  WHERE v.record_id IN (1, 11, 12) AND v.mnemonic NOT IN ('ACTC', 'DMEA')),
+ok AS (SELECT * FROM c WHERE date IS NOT NULL AND depth IS NOT NULL AND value IS NOT NULL)
+SELECT *, 'null' AS reason FROM c
+WHERE date IS NULL OR depth IS NULL OR value IS NULL
+UNION ALL
+SELECT *, 'duplicate' AS reason FROM ok
+WHERE (wellbore_id, mnemonic, date) IN (
+  SELECT (wellbore_id, mnemonic, date) FROM ok GROUP BY ALL HAVING count(*) > 1)
+"""
+
+FLAGGED_READINGS_SQL = """
+SELECT wellbore_id, record_id, mnemonic, count(value) AS readings,
+  count(*) FILTER (WHERE value > 5000) AS high, count(*) FILTER (WHERE value = 0) AS zero,
+  max(value) AS max_value
+FROM telemetry_values WHERE mnemonic NOT IN ('ACTC', 'ACTC2', 'DBTM', 'DMEA', 'DRTM')
+GROUP BY ALL HAVING count(value) > 0
+"""
+
+CHANNEL_COVERAGE_SQL = """
+WITH m AS (
+  SELECT v.* FROM telemetry_values v
+  WHERE EXISTS (SELECT 1 FROM telemetry_index i WHERE i.wellbore_id = v.wellbore_id
+                AND i.record_id = v.record_id AND i.id = v.idx_id)),
+ps AS (SELECT wellbore_id, record_id, idx_id, mnemonic, count(value) AS nn FROM m GROUP BY ALL),
+s AS (SELECT wellbore_id, record_id, count(DISTINCT idx_id) AS samples FROM m GROUP BY ALL)
+SELECT ps.wellbore_id, ps.record_id, ps.mnemonic, s.samples,
+  count(*) FILTER (WHERE nn > 0) AS with_reading, count(*) FILTER (WHERE nn = 0) AS null_readings,
+  count(*) FILTER (WHERE nn > 0) / s.samples AS coverage
+FROM ps JOIN s USING (wellbore_id, record_id)
+GROUP BY ps.wellbore_id, ps.record_id, ps.mnemonic, s.samples
+"""
+
+BACKFILLED_SAMPLES_SQL = """
+WITH r AS (
+  SELECT wellbore_id, record_id, id, date,
+    max(date) OVER (PARTITION BY wellbore_id, record_id ORDER BY id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM telemetry_index WHERE date IS NOT NULL)
+SELECT wellbore_id, record_id, id, date, prior_max,
+  CAST(epoch(prior_max) - epoch(date) AS BIGINT) AS lag_s
+FROM r WHERE date < prior_max
+"""
+
+ORPHAN_VALUES_SQL = """
+SELECT wellbore_id, record_id, idx_id, count(*) AS rows, count(DISTINCT mnemonic) AS mnemonics
+FROM telemetry_values v
+WHERE NOT EXISTS (SELECT 1 FROM telemetry_index i WHERE i.wellbore_id = v.wellbore_id
+                  AND i.record_id = v.record_id AND i.id = v.idx_id)
+GROUP BY ALL
+"""
