@@ -8,11 +8,13 @@ DataFrames and parameters, for use on any other source.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from borehole.operators import catalog as cat
+from borehole.operators import portal
+from borehole.operators import sessions as ses
 from borehole.operators import telemetry as tel
 from borehole.plans import extremes as ext
 from borehole.sources.tables import Tables
@@ -157,3 +159,72 @@ def extremes_backfill(spark: SparkSession, root: str) -> DataFrame:
     return ext.extremes_backfill(t.telemetry_index, t.telemetry_values, t.wells,
                                  t.rig_sources, t.activity_codes, t.channel_catalog,
                                  BACKFILL_FIRST, REPORT_AS_OF, REPORT_DAYS)
+
+
+# ---------------------------------------------------------------- portal usage
+
+SLICE_START = date(2024, 2, 1)
+SLICE_STOP = date(2024, 3, 1)
+
+
+def log_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return ses.log_payloads(_t(spark, root).user_log)
+
+
+def log_slice(spark: SparkSession, root: str) -> DataFrame:
+    return portal.log_slice(_t(spark, root).user_log, SLICE_START, SLICE_STOP)
+
+
+def log_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return portal.log_quarantine(_t(spark, root).user_log)
+
+
+def log_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    return portal.log_event_counts(_t(spark, root).user_log)
+
+
+def monthly_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
+    return portal.monthly_active_users(_t(spark, root).user_log)
+
+
+def user_directory(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return portal.user_directory(t.portal_users, t.user_groups)
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return ses.user_sessions(_t(spark, root).user_log)
+
+
+def session_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return ses.session_collisions(_t(spark, root).user_log)
+
+
+def routed_actions(spark: SparkSession, root: str) -> DataFrame:
+    return ses.routed_actions(_t(spark, root).user_log)
+
+
+def video_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return ses.video_intervals(_t(spark, root).user_log)
+
+
+def monthly_usage(spark: SparkSession, root: str) -> DataFrame:
+    return ses.monthly_usage(_t(spark, root).user_log)
+
+
+def total_usage(spark: SparkSession, root: str) -> DataFrame:
+    return ses.total_usage(_t(spark, root).user_log)
+
+
+def usage_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return portal.usage_report(t.user_log, t.portal_users, t.user_groups)
+
+
+def usage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return portal.usage_matrix(usage_report(spark, root), "login")
+
+
+def usage_by_group(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return portal.usage_by_group(t.user_log, t.portal_users, t.user_groups)
