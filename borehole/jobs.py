@@ -8,11 +8,13 @@ DataFrames and parameters, for use on any other source.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from borehole.operators import archive as arc
 from borehole.operators import catalog as cat
+from borehole.operators import fleet
 from borehole.operators import portal
 from borehole.operators import sessions as ses
 from borehole.operators import telemetry as tel
@@ -228,3 +230,54 @@ def usage_matrix(spark: SparkSession, root: str) -> DataFrame:
 def usage_by_group(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return portal.usage_by_group(t.user_log, t.portal_users, t.user_groups)
+
+
+# ---------------------------------------------------------------- camera archive
+
+# Stand-in free space of every video volume until volume readings are stored.
+VOLUME_FREE_BYTES = 100 * 1024 * 1024
+# Rig-time range of day requested for the streaming store.
+SYNC_FROM = time(3, 30)
+SYNC_TO = time(6, 0)
+
+
+def segment_names(spark: SparkSession, root: str) -> DataFrame:
+    return arc.segment_names(_t(spark, root).video_files)
+
+
+def archive_days(spark: SparkSession, root: str) -> DataFrame:
+    return arc.archive_days(_t(spark, root).video_files)
+
+
+def oldest_archive_day(spark: SparkSession, root: str) -> DataFrame:
+    return arc.oldest_archive_day(_t(spark, root).video_files)
+
+
+def volume_usage(spark: SparkSession, root: str) -> DataFrame:
+    return arc.volume_usage(_t(spark, root).video_files, VOLUME_FREE_BYTES)
+
+
+def retention_plan(spark: SparkSession, root: str) -> DataFrame:
+    return arc.retention_plan(_t(spark, root).video_files, VOLUME_FREE_BYTES)
+
+
+def sync_segments(spark: SparkSession, root: str) -> DataFrame:
+    return arc.sync_segments(_t(spark, root).video_files, SYNC_FROM, SYNC_TO)
+
+
+def pending_segments(spark: SparkSession, root: str) -> DataFrame:
+    return arc.pending_segments(_t(spark, root).video_files)
+
+
+def archive_refile_plan(spark: SparkSession, root: str) -> DataFrame:
+    return arc.archive_refile_plan(_t(spark, root).video_files, "move")
+
+
+def archive_plan(spark: SparkSession, root: str) -> DataFrame:
+    return arc.archive_plan(_t(spark, root).video_files, VOLUME_FREE_BYTES, SYNC_FROM, SYNC_TO)
+
+
+# ---------------------------------------------------------------- server inventory
+
+def server_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.server_inventory(_t(spark, root).server_sheet)

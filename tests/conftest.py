@@ -54,6 +54,8 @@ def duck(root):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
