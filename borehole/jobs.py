@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from borehole.operators import archive as arc
 from borehole.operators import catalog as cat
 from borehole.operators import fleet
+from borehole.operators import las
 from borehole.operators import portal
 from borehole.operators import sessions as ses
 from borehole.operators import telemetry as tel
@@ -281,3 +282,70 @@ def archive_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def server_inventory(spark: SparkSession, root: str) -> DataFrame:
     return fleet.server_inventory(_t(spark, root).server_sheet)
+
+
+# ---------------------------------------------------------------- LAS well logs
+
+def _las_batch(spark: SparkSession, root: str) -> las.LasBatch:
+    t = _t(spark, root)
+    return las.LasBatch(t.las_files, t.channel_catalog, t.wells)
+
+
+def las_decode(spark: SparkSession, root: str) -> DataFrame:
+    return las.las_decode(_t(spark, root).las_files)
+
+
+def las_sections(spark: SparkSession, root: str) -> DataFrame:
+    return _las_batch(spark, root).sections
+
+
+def las_curves(spark: SparkSession, root: str) -> DataFrame:
+    return _las_batch(spark, root).curves
+
+
+def las_samples(spark: SparkSession, root: str) -> DataFrame:
+    return _las_batch(spark, root).samples.drop("sentinel")
+
+
+def las_mapping_draft(spark: SparkSession, root: str) -> DataFrame:
+    return _las_batch(spark, root).draft
+
+
+def unit_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return las.unit_mismatches(_las_batch(spark, root).draft)
+
+
+def load_target_check(spark: SparkSession, root: str) -> DataFrame:
+    return _las_batch(spark, root).targets
+
+
+def las_depth_span(spark: SparkSession, root: str) -> DataFrame:
+    return las.las_depth_span(_las_batch(spark, root).samples)
+
+
+def las_count_checks(spark: SparkSession, root: str) -> DataFrame:
+    return las.count_checks(_las_batch(spark, root))
+
+
+def las_xml_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return las.xml_payloads(_las_batch(spark, root))
+
+
+def las_index_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    batch = las.LasBatch(t.las_files, t.channel_catalog, t.wells)
+    return batch.index_rows(las.high_water(t.telemetry_index))
+
+
+def las_ingest(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    batch = las.LasBatch(t.las_files, t.channel_catalog, t.wells)
+    rows = batch.index_rows(las.high_water(t.telemetry_index))
+    return batch.value_rows(rows)
+
+
+def las_ingest_replace(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    batch = las.LasBatch(t.las_files, t.channel_catalog, t.wells)
+    loaded = batch.index_rows(None).select("wellbore_id", "record_id", "id", "date", "depth")
+    return las.replace_snapshot(t.telemetry_index, loaded, ["wellbore_id", "record_id", "id"])
