@@ -19,7 +19,10 @@ from borehole.operators import las
 from borehole.operators import portal
 from borehole.operators import sessions as ses
 from borehole.operators import telemetry as tel
+from borehole.plans import export
 from borehole.plans import extremes as ext
+from borehole.plans import snapshot
+from borehole.session import job_dir
 from borehole.sources.tables import Tables
 
 # Standard report parameters: the report instant and its trailing window.
@@ -349,3 +352,22 @@ def las_ingest_replace(spark: SparkSession, root: str) -> DataFrame:
     batch = las.LasBatch(t.las_files, t.channel_catalog, t.wells)
     loaded = batch.index_rows(None).select("wellbore_id", "record_id", "id", "date", "depth")
     return las.replace_snapshot(t.telemetry_index, loaded, ["wellbore_id", "record_id", "id"])
+
+
+# ---------------------------------------------------------------- exports and storage
+
+def telemetry_export(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return export.telemetry_export(t.telemetry_index, t.telemetry_values)
+
+
+def chunked_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return export.chunked_export(t.telemetry_index, t.telemetry_values)
+
+
+def telemetry_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the shards into a fresh folder under the work root and reports them."""
+    t = _t(spark, root)
+    return snapshot.snapshot_load(t.telemetry_index, t.telemetry_values,
+                                  job_dir(spark, "telemetry_snapshot"))

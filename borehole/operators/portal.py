@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from borehole.functions import columns as C
+from borehole.functions.ordering import with_ordinal
 from borehole.operators import sessions as S
 
 
@@ -19,7 +20,7 @@ def user_directory(users: DataFrame, groups: DataFrame) -> DataFrame:
     """
     g = groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name"))
     current = users.filter(F.col("removed") == 0).join(g, "group_id", "left")
-    numbered = with_global_ordinal(current, ["id"], F.col("group_name"), "row_no")
+    numbered = with_ordinal(current, ["id"], F.col("group_name"), name="row_no")
     return numbered.select(
         "row_no", "id",
         C.join_name_parts("last_name", "first_name", "patr_name").alias("full_name"),
@@ -110,32 +111,12 @@ def _day_ms(d: date) -> int:
     return int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp() * 1000)
 
 
-def with_global_ordinal(df: DataFrame, order: list[str], bucket: Column,
-                        name: str = "ord") -> DataFrame:
-    """Add a 1-based position in ``order`` (``bucket`` must be monotone in it).
-
-    Rows are grouped into buckets that follow the order; bucket sizes are
-    counted, their running offsets are taken over the small table of buckets
-    (bounded by the number of buckets), and each bucket numbers its own rows.
-    """
-    b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                           .alias("_offset"))
-    inner = Window.partitionBy("_bucket").orderBy(*order)
-    return (b.join(offsets, b["_bucket"].eqNullSafe(offsets["_bucket"]), "inner")
-            .drop(offsets["_bucket"])
-            .withColumn(name, (F.col("_offset") + F.row_number().over(inner)).cast("bigint"))
-            .drop("_bucket", "_offset"))
-
-
 def log_slice(log: DataFrame, start: date, stop: date, noise=S.NOISE_EVENTS) -> DataFrame:
     """Log rows in [start, stop] (date-only bounds are midnights), in replay order."""
     lo, hi = _day_ms(start), _day_ms(stop)
     rows = log.filter(F.col("date").between(lo, hi) & ~F.col("event_id").isin(list(noise)))
     hour = C.floor_div(F.col("date"), 3_600_000)
-    out = with_global_ordinal(rows, ["date", "seq"], hour)
+    out = with_ordinal(rows, ["date", "seq"], hour)
     return out.select("seq", "user_id", "event_id", "date", "wellbore_id", "data", "ord")
 
 
@@ -179,3 +160,55 @@ def log_event_counts(log: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.count(F.when(F.col("_prior") > F.col("date"), True)).alias("late")))
+
+
+# Reference SQL (DuckDB, over the stored tables as views), used by the tests.
+
+USER_DIRECTORY_SQL = """
+SELECT row_number() OVER (ORDER BY g.name ASC NULLS FIRST, u.id) AS row_no, u.id,
+  concat_ws(' ', u.last_name, u.first_name, u.patr_name) AS full_name, g.name AS group_name,
+  u.organization, u.position, u.email, u.name AS login, u.tel,
+  CAST(NULL AS VARCHAR) AS expedition, CAST(NULL AS VARCHAR) AS note
+FROM portal_users u LEFT JOIN user_groups g ON g.id = u.group_id
+WHERE u.removed = 0
+"""
+
+LOG_SLICE_SQL = """
+SELECT seq, user_id, event_id, date, wellbore_id, data,
+  row_number() OVER (ORDER BY date, seq) AS ord
+FROM user_log
+WHERE date BETWEEN 1706745600000 AND 1709251200000 AND event_id NOT IN (5, 6, 9)
+"""
+
+LOG_QUARANTINE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, event_id, date, wellbore_id, data
+                               ORDER BY seq) AS n FROM user_log)
+SELECT seq, user_id, event_id,
+  CASE WHEN event_id <> 7 AND user_id <= 0 THEN 'bad_user'
+       WHEN event_id = 7 AND user_id <> -1 THEN 'bad_stop'
+       WHEN event_id IN (1, 2, 3, 4, 8) AND (data IS NULL OR data = '') THEN 'no_data'
+       WHEN event_id = 4 AND len(string_split(data, '=')) <> 2 THEN 'bad_killed'
+       WHEN event_id = 8 AND (strpos(data, '!') = 0
+            OR len(string_split(substr(data, strpos(data, '!') + 1), '=')) - 1 < 2)
+         THEN 'bad_action'
+       WHEN n > 1 THEN 'repeat' END AS reason
+FROM r
+WHERE reason IS NOT NULL
+"""
+
+LOG_EVENT_COUNTS_SQL = """
+WITH r AS (
+  SELECT *, max(date) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    AS prior FROM user_log)
+SELECT CAST(make_timestamp(date * 1000) AS DATE) AS day, event_id, count(*) AS events,
+  count(DISTINCT user_id) AS users, min(seq) AS first_seq, max(seq) AS last_seq,
+  count(*) FILTER (WHERE prior > date) AS late
+FROM r GROUP BY ALL
+"""
+
+MONTHLY_ACTIVE_USERS_EXACT_SQL = """
+SELECT CAST(date_trunc('month', make_timestamp(date * 1000)) AS DATE) AS month,
+  CAST(count(DISTINCT user_id) AS DOUBLE) AS users_est, count(*) AS events
+FROM user_log WHERE user_id > 0 AND event_id NOT IN (5, 6, 9) GROUP BY ALL
+"""

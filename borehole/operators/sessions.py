@@ -319,3 +319,27 @@ def total_usage(log: DataFrame) -> DataFrame:
     return g.select("user_id", "login_s", "video_s",
                     C.format_duration("login_s").alias("login_text"),
                     C.format_duration("video_s").alias("video_text"))
+
+
+# Reference SQL (DuckDB, over the stored tables as views), used by the tests.
+
+LOG_PAYLOADS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN event_id = 8 AND strpos(data, '!') > 0
+                 THEN string_split(substr(data, strpos(data, '!') + 1), '=') END AS parts
+  FROM user_log)
+SELECT seq, user_id, event_id,
+  CASE event_id WHEN 1 THEN 'Login' WHEN 2 THEN 'Logout' WHEN 3 THEN 'Session timeout'
+    WHEN 4 THEN 'Session killed' WHEN 7 THEN 'Stop' WHEN 8 THEN 'User action' END AS kind,
+  make_timestamp(date * 1000) AS date_ts,
+  CASE WHEN event_id IN (1, 2, 3) THEN data
+       WHEN event_id = 4 THEN split_part(data, '=', 1)
+       WHEN event_id = 8 THEN split_part(data, '!', 1) END AS token,
+  CASE WHEN event_id = 4 AND strpos(data, '=') > 0 THEN substr(data, strpos(data, '=') + 1)
+    END AS new_token,
+  CASE WHEN event_id = 8 AND regexp_full_match(parts[1], '[0-9]+') THEN CAST(parts[1] AS BIGINT)
+    END AS action_s,
+  CASE WHEN event_id = 8 THEN parts[2] END AS action,
+  CASE WHEN event_id = 8 AND parts IS NOT NULL THEN array_to_string(parts[3:], '') END AS form
+FROM p
+"""
