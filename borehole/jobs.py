@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from borehole.operators import archive as arc
 from borehole.operators import catalog as cat
+from borehole.operators import classifier
 from borehole.operators import fleet
 from borehole.operators import las
 from borehole.operators import portal
@@ -371,3 +372,14 @@ def telemetry_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return snapshot.snapshot_load(t.telemetry_index, t.telemetry_values,
                                   job_dir(spark, "telemetry_snapshot"))
+
+
+# ---------------------------------------------------------------- activity classifier
+
+CLASSIFIER_SPLIT = datetime(2024, 3, 1)
+
+
+def rig_activity_classifier(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return classifier.rig_activity_classifier(t.telemetry_index, t.telemetry_values,
+                                              t.activity_codes, CLASSIFIER_SPLIT)
