@@ -24,6 +24,8 @@ from borehole.plans import export
 from borehole.plans import extremes as ext
 from borehole.plans import snapshot
 from borehole.session import job_dir
+from borehole.streaming import common as stream_common
+from borehole.streaming import files as stream_files
 from borehole.sources.tables import Tables
 
 # Standard report parameters: the report instant and its trailing window.
@@ -383,3 +385,28 @@ def rig_activity_classifier(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return classifier.rig_activity_classifier(t.telemetry_index, t.telemetry_values,
                                               t.activity_codes, CLASSIFIER_SPLIT)
+
+
+# ---------------------------------------------------------------- incremental jobs
+
+def _table_stream(spark: SparkSession, root: str, name: str):
+    return stream_common.file_stream(spark, root, schemas_of(name), glob=f"{name}.parquet")
+
+
+def schemas_of(name: str):
+    from borehole import schemas
+    return schemas.TABLES[name]
+
+
+def segment_ledger_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the segment ledger over the inventory as a file stream, in a fresh job folder."""
+    files = _table_stream(spark, root, "video_files")
+    return stream_files.run_segment_ledger(files, job_dir(spark, "segment_ledger"))
+
+
+def las_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the LAS files as a file stream, in a fresh job folder."""
+    t = _t(spark, root)
+    files = _table_stream(spark, root, "las_files")
+    return stream_files.run_las_ingest(files, t.telemetry_index, t.channel_catalog, t.wells,
+                                       job_dir(spark, "las_ingest"))
