@@ -25,6 +25,7 @@ from borehole.plans import extremes as ext
 from borehole.plans import snapshot
 from borehole.session import job_dir
 from borehole.streaming import common as stream_common
+from borehole.streaming import extremes as stream_extremes
 from borehole.streaming import files as stream_files
 from borehole.sources.tables import Tables
 
@@ -410,3 +411,10 @@ def las_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     files = _table_stream(spark, root, "las_files")
     return stream_files.run_las_ingest(files, t.telemetry_index, t.channel_catalog, t.wells,
                                        job_dir(spark, "las_ingest"))
+
+
+def extremes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the running extremes over both telemetry tables as streams, in a fresh folder."""
+    return stream_extremes.run_extremes(_table_stream(spark, root, "telemetry_index"),
+                                        _table_stream(spark, root, "telemetry_values"),
+                                        job_dir(spark, "extremes_stream"))

@@ -53,3 +53,23 @@ def test_las_stream_in_one_batch_equals_append_load(spark, root):
     got = jobs.las_ingest_stream(spark, root)
     want = jobs.las_ingest(spark, root)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_extremes_stream_across_batches_equals_lifetime_extremes(spark, root):
+    idx = spark.read.parquet(f"{root}/telemetry_index.parquet")
+    vals = spark.read.parquet(f"{root}/telemetry_values.parquet")
+    landing_i = tempfile.mkdtemp(prefix="landing-i-")
+    landing_v = tempfile.mkdtemp(prefix="landing-v-")
+    out = tempfile.mkdtemp(prefix="extremes-")
+    # readings land in three files, samples in two, so some readings precede their sample
+    for src, dst in _land(vals, landing_v, "values", 3, ["idx_id", "mnemonic"]):
+        os.rename(src, dst)
+    for src, dst in _land(idx, landing_i, "index", 2, ["id"]):
+        os.rename(src, dst)
+    from borehole.streaming import extremes as se
+    got = se.run_extremes(
+        common.file_stream(spark, landing_i, schemas.TELEMETRY_INDEX, "index_*.parquet", 1),
+        common.file_stream(spark, landing_v, schemas.TELEMETRY_VALUES, "values_*.parquet", 1),
+        out)
+    want = jobs.activity_extremes_observed(spark, root)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
