@@ -27,6 +27,7 @@ from borehole.session import job_dir
 from borehole.streaming import common as stream_common
 from borehole.streaming import extremes as stream_extremes
 from borehole.streaming import files as stream_files
+from borehole.streaming import sessions as stream_sessions
 from borehole.sources.tables import Tables
 
 # Standard report parameters: the report instant and its trailing window.
@@ -418,3 +419,16 @@ def extremes_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_extremes.run_extremes(_table_stream(spark, root, "telemetry_index"),
                                         _table_stream(spark, root, "telemetry_values"),
                                         job_dir(spark, "extremes_stream"))
+
+
+def session_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds sessions from the log read as a stream (24 h lateness), in a fresh folder."""
+    log = _table_stream(spark, root, "user_log")
+    return stream_sessions.run_sessions(log, job_dir(spark, "session_stream"))
+
+
+def monthly_usage_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly usage maintained from the log read as a stream, in a fresh folder."""
+    out = job_dir(spark, "monthly_usage_stream")
+    stream_sessions.run_sessions(_table_stream(spark, root, "user_log"), out)
+    return stream_sessions.final_monthly(spark, out)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from borehole.functions import columns as C
-from borehole.functions.ordering import with_ordinal
+from borehole.functions.ordering import with_ordinal, with_prior_max
 from borehole.operators import sessions as S
 
 
@@ -146,15 +146,8 @@ def log_event_counts(log: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
     buckets through the small table of bucket maxima, so no single task sees
     the whole log.
     """
-    bucket = C.floor_div(F.col("seq"), bucket_rows)
-    b = log.select("seq", "user_id", "event_id", "date", bucket.alias("_b"))
-    per_bucket = b.groupBy("_b").agg(F.max("date").alias("_bmax"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_carry"))
-    inner = (Window.partitionBy("_b").orderBy("seq")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    with_prior = (b.join(carried, "_b", "inner")
-                  .withColumn("_prior", F.greatest(F.max("date").over(inner), F.col("_carry"))))
+    rows = log.select("seq", "user_id", "event_id", "date")
+    with_prior = with_prior_max(rows, "seq", "date", bucket_rows, "_prior")
     day = C.epoch_millis_to_ts("date").cast("date")
     return (with_prior.groupBy(day.alias("day"), "event_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),

@@ -135,121 +135,159 @@ REPLAY_SCHEMA = (
     "stop_t bigint")
 
 
-class _Session:
-    __slots__ = ("start", "last", "login", "video", "timer", "opened")
-
-    def __init__(self):
-        self.start = 0
-        self.last = 0
-        self.login = 0
-        self.video = 0
-        self.timer = None
-        self.opened = False
-
-
-@udtf(returnType=REPLAY_SCHEMA)
-class SessionReplay:
-    """Per-user session state machine over events in (second, seq) order.
-
-    Emits four row kinds: 'session' (one per opened token, at the end),
-    'collision' (close events that match no active session), 'action' (user
-    actions applied to a session) and 'interval' (banked camera time).
+class SessionMachine:
+    """One user's portal sessions, advanced event by event in (second, seq) order.
+
+    Methods return the rows they emit: 'collision' (a close that matches no
+    active session), 'action' (a user action applied to a session) and
+    'interval' (banked camera time); ``finish`` adds one 'session' row per
+    opened token.  The state round-trips through ``to_dict``/``from_dict``
+    so a streaming job can keep it between micro-batches.
     """
 
-    def __init__(self):
-        self.user = None
+    def __init__(self, user):
+        self.user = user
         self.active = None
         self.blocked = set()
+        # token -> [start, last, login_s, video_s, timer_start or None, opened]
         self.sessions = {}
+        # banked intervals of tokens not opened yet: token -> [(start, stop), ...]
         self.pending = {}
-        self.final = None
+        self.last_t = None
 
-    @staticmethod
-    def _row(kind, user, token, **kw):
-        return (kind, user, token, kw.get("seq"), kw.get("t"), kw.get("start"),
+    def _row(self, kind, token, **kw):
+        return (kind, self.user, token, kw.get("seq"), kw.get("t"), kw.get("start"),
                 kw.get("last"), kw.get("login_s"), kw.get("video_s"), kw.get("event"),
                 kw.get("active_token"), kw.get("action"), kw.get("form"), kw.get("late"),
                 kw.get("camera"), kw.get("stop_t"))
 
-    def _bank(self, token, s, t):
-        if s.timer is None:
+    def _bank(self, token, s, t, out):
+        if s[4] is None:
             return
-        s.video += t - s.timer
-        iv = self._row("interval", self.user, token, start=s.timer, stop_t=t,
-                       video_s=t - s.timer)
-        s.timer = None
-        if s.opened:
-            yield iv
+        s[3] += t - s[4]
+        if s[5]:
+            out.append(self._row("interval", token, start=s[4], stop_t=t, video_s=t - s[4]))
         else:
-            self.pending.setdefault(token, []).append(iv)
+            self.pending.setdefault(token, []).append((s[4], t))
+        s[4] = None
 
-    def _close(self, token, t):
+    def _close(self, token, t, out):
         s = self.sessions[token]
-        yield from self._bank(token, s, t)
-        s.last = t
-        s.login += t - s.start
+        self._bank(token, s, t, out)
+        s[1] = t
+        s[2] += t - s[0]
         self.active = None
 
-    def _open(self, token, t):
+    def _open(self, token, t, out):
         s = self.sessions.get(token)
         if s is None:
-            s = self.sessions[token] = _Session()
-        s.start = t
-        s.last = t
-        s.opened = True
+            s = self.sessions[token] = [0, 0, 0, 0, None, False]
+        s[0] = t
+        s[1] = t
+        s[5] = True
         self.active = token
-        yield from self.pending.pop(token, [])
-
-    def eval(self, row):
-        self.user = row["user_id"]
-        self.final = row["final_t"]
-        t, ev, token = row["t"], row["event_id"], row["token"]
-        if row["stop"]:
-            if self.active is not None:
-                yield from self._close(self.active, t)
-            return
+        for start, stop in self.pending.pop(token, []):
+            out.append(self._row("interval", token, start=start, stop_t=stop,
+                                 video_s=stop - start))
+
+    def stop(self, t):
+        """A server restart: close the active session."""
+        out = []
+        if self.active is not None:
+            self._close(self.active, t, out)
+        return out
+
+    def apply(self, t, seq, ev, token, action=None, form=None):
+        """Apply one user event; returns the emitted rows."""
+        out = []
+        self.last_t = t
         if ev == LOGIN:
             if self.active is not None:
-                yield from self._close(self.active, t)
-                yield from self._open(token, t)
+                self._close(self.active, t, out)
+                self._open(token, t, out)
             elif token not in self.blocked:
-                yield from self._open(token, t)
+                self._open(token, t, out)
         elif ev in (LOGOUT, TIMEOUT, KILLED):
             if self.active is not None:
                 if token == self.active:
-                    yield from self._close(token, t)
+                    self._close(token, t, out)
                 else:
                     self.blocked.add(token)
                     if token not in self.sessions:
-                        self.sessions[token] = _Session()
-                    yield self._row("collision", self.user, token, seq=row["seq"], t=t,
-                                    event=EVENT_NAMES[ev], active_token=self.active)
+                        self.sessions[token] = [0, 0, 0, 0, None, False]
+                    out.append(self._row("collision", token, seq=seq, t=t,
+                                         event=EVENT_NAMES[ev], active_token=self.active))
             elif ev != KILLED:
                 self.blocked.add(token)
-                yield self._row("collision", self.user, token, seq=row["seq"], t=t,
-                                event=EVENT_NAMES[ev], active_token=None)
+                out.append(self._row("collision", token, seq=seq, t=t,
+                                     event=EVENT_NAMES[ev], active_token=None))
         elif ev == ACTION and self.active is not None and token in self.sessions:
             s = self.sessions[token]
-            form = row["form"] or ""
-            action = row["action"]
+            form = form or ""
             camera = form == "" or form.startswith("Camera")
             if camera:
                 if action == "fopen":
-                    yield from self._bank(token, s, t)
-                    s.timer = t
+                    self._bank(token, s, t, out)
+                    s[4] = t
                 elif action == "fclose":
-                    yield from self._bank(token, s, t)
-            s.last = t
-            yield self._row("action", self.user, token, seq=row["seq"], t=t, action=action,
-                            form=form, late=token != self.active, camera=camera)
+                    self._bank(token, s, t, out)
+            s[1] = t
+            out.append(self._row("action", token, seq=seq, t=t, action=action, form=form,
+                                 late=token != self.active, camera=camera))
+        return out
+
+    def session_rows(self):
+        return [self._row("session", token, start=s[0], last=s[1], login_s=s[2], video_s=s[3])
+                for token, s in self.sessions.items() if s[5]]
+
+    def finish(self, final_t):
+        """Close the active session at the end of the log; returns all remaining rows."""
+        out = []
+        if self.active is not None and final_t is not None:
+            self._close(self.active, final_t, out)
+        return out + self.session_rows()
+
+    def idle(self):
+        return self.active is None
+
+    def to_dict(self):
+        return {"user": self.user, "active": self.active, "blocked": sorted(self.blocked),
+                "sessions": self.sessions,
+                "pending": {k: [list(x) for x in v] for k, v in self.pending.items()},
+                "last_t": self.last_t}
+
+    @classmethod
+    def from_dict(cls, d):
+        m = cls(d["user"])
+        m.active = d["active"]
+        m.blocked = set(d["blocked"])
+        m.sessions = {k: list(v) for k, v in d["sessions"].items()}
+        m.pending = {k: [tuple(x) for x in v] for k, v in d["pending"].items()}
+        m.last_t = d["last_t"]
+        return m
+
+
+@udtf(returnType=REPLAY_SCHEMA)
+class SessionReplay:
+    """The session machine over one user's events, delivered in (second, seq) order."""
+
+    def __init__(self):
+        self.machine = None
+        self.final = None
+
+    def eval(self, row):
+        if self.machine is None:
+            self.machine = SessionMachine(row["user_id"])
+        self.final = row["final_t"]
+        if row["stop"]:
+            yield from self.machine.stop(row["t"])
+        else:
+            yield from self.machine.apply(row["t"], row["seq"], row["event_id"], row["token"],
+                                          row["action"], row["form"])
 
     def terminate(self):
-        if self.active is not None and self.final is not None:
-            yield from self._close(self.active, self.final)
-        for token, s in self.sessions.items():
-            if s.opened:
-                yield self._row("session", self.user, token, start=s.start, last=s.last,
-                                login_s=s.login, video_s=s.video)
+        if self.machine is not None:
+            yield from self.machine.finish(self.final)
 
 
 def replay(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
