@@ -90,35 +90,67 @@ def windowed_samples(index: DataFrame, values: DataFrame, as_of: datetime,
     return vals.join(idx, SHARD + ["id"], "inner")
 
 
+def per_sample_readings(readings: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per sample with the distinct (mnemonic, value) pairs it carries.
+
+    ``readings`` has SHARD, ``keys``, id, date, mnemonic, value.  When the
+    readings come from a join on (shard, id), the grouping reuses that join's
+    partitioning, so it adds no shuffle.
+    """
+    part = SHARD + list(keys)
+    return readings.groupBy(*part, "id", "date").agg(
+        F.collect_set(F.struct("mnemonic", "value")).alias("rd"))
+
+
+def shard_channels(samples: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The channel list of each shard (one small row per shard), from per-sample rows.
+
+    Built from the grouped samples, so the readings are scanned and joined
+    once; the partial aggregation keeps one row per shard and channel per task.
+    """
+    part = SHARD + list(keys)
+    names = F.explode(F.transform("rd", lambda r: r["mnemonic"]))
+    return (samples.select(*part, names.alias("mnemonic"))
+            .groupBy(*part).agg(F.collect_set("mnemonic").alias("chs")))
+
+
+def channel_values(rd: Column, mnemonic: Column, fill: float | None) -> tuple[Column, Column]:
+    """Distinct values of one channel in a sample's pairs, and whether it had none.
+
+    A null reading or a missing channel gives ``fill``; with ``fill`` None
+    they give nothing.
+    """
+    mine = F.filter(rd, lambda r: r["mnemonic"] == mnemonic)
+    missing = F.size(mine) == 0
+    if fill is None:
+        vals = F.filter(F.transform(mine, lambda r: r["value"]), lambda v: v.isNotNull())
+        return F.array_distinct(vals), missing
+    vals = F.array_distinct(F.transform(mine, lambda r: F.coalesce(r["value"], F.lit(fill))))
+    return F.when(missing, F.array(F.lit(float(fill)))).otherwise(vals), missing
+
+
 def filled_grid_from(readings: DataFrame, fill: float | None = 0.0,
                      keys: tuple[str, ...] = ()) -> DataFrame:
     """Give every sample a reading of every channel its shard shows.
 
     ``readings`` has SHARD, ``keys``, id, date, mnemonic, value (one row per
     value row).  Returns one row per sample, channel and distinct reading,
-    with ``filled`` true where the sample had no value row of that channel.
-    With ``fill`` None, gaps and null readings are left out instead.
-
-    The grid is never larger than samples x channels, which the readings table
-    already approaches, so it grows linearly with the input.  The join to the
-    channel list is keyed by shard only; adaptive execution splits a hot shard.
+    with ``filled`` true where the sample had no value row of that channel;
+    null readings become ``fill`` too.  With ``fill`` None, gaps and null
+    readings are left out instead.
+
+    Readings are grouped per sample once; the shard's channel list (one small
+    row per shard) is joined on and exploded, so the grid never needs a join
+    keyed by channel.  It is at most samples x channels rows, which the
+    readings table already approaches.
     """
     part = SHARD + list(keys)
-    distinct_readings = readings.select(*part, "id", "mnemonic", "value").distinct()
-    samples = readings.select(*part, "id", "date").dropDuplicates(part + ["id"])
-    if fill is None:
-        return (distinct_readings.filter(F.col("value").isNotNull())
-                .join(samples, part + ["id"], "inner")
-                .withColumn("filled", F.lit(False)))
-    channels = readings.select(*part, "mnemonic").distinct()
-    present = distinct_readings.withColumn("present", F.lit(True))
-    grid = (samples.join(channels, part, "inner")
-            .join(present, part + ["id", "mnemonic"], "left"))
-    return (grid.select(
-        *part, "id", "date", "mnemonic",
-        F.coalesce(F.col("value"), F.lit(float(fill))).alias("value"),
-        F.col("present").isNull().alias("filled"))
-        .dropDuplicates(part + ["id", "mnemonic", "value"]))
+    samples = per_sample_readings(readings, keys)
+    grid = samples.join(shard_channels(samples, keys), part, "inner")
+    cells = grid.select(*part, "id", "date", "rd", F.explode("chs").alias("mnemonic"))
+    vals, missing = channel_values(F.col("rd"), F.col("mnemonic"), fill)
+    return cells.select(*part, "id", "date", "mnemonic", F.explode(vals).alias("value"),
+                        missing.alias("filled"))
 
 
 def filled_channel_grid(index: DataFrame, values: DataFrame, as_of: datetime,
