@@ -251,9 +251,11 @@ class SessionMachine:
         return self.active is None
 
     def to_dict(self):
-        return {"user": self.user, "active": self.active, "blocked": sorted(self.blocked),
-                "sessions": self.sessions,
-                "pending": {k: [list(x) for x in v] for k, v in self.pending.items()},
+        """JSON-ready state; tokens may be null, so maps are kept as pair lists."""
+        return {"user": self.user, "active": self.active,
+                "blocked": sorted(self.blocked, key=lambda x: (x is None, x or "")),
+                "sessions": [[k, v] for k, v in self.sessions.items()],
+                "pending": [[k, [list(x) for x in v]] for k, v in self.pending.items()],
                 "last_t": self.last_t}
 
     @classmethod
@@ -261,8 +263,8 @@ class SessionMachine:
         m = cls(d["user"])
         m.active = d["active"]
         m.blocked = set(d["blocked"])
-        m.sessions = {k: list(v) for k, v in d["sessions"].items()}
-        m.pending = {k: [tuple(x) for x in v] for k, v in d["pending"].items()}
+        m.sessions = {k: list(v) for k, v in d["sessions"]}
+        m.pending = {k: [tuple(x) for x in v] for k, v in d["pending"]}
         m.last_t = d["last_t"]
         return m
 

@@ -485,8 +485,10 @@ m AS (
   WHERE r.mnemonic NOT IN ('ACTC', 'ACTC2', 'DBTM', 'DMEA', 'DRTM') AND r.value IS NOT NULL)
 SELECT wellbore_id, record_id, code, mnemonic, min(value) AS min_value, max(value) AS max_value,
   count(*) AS readings,
-  arg_min(id, (value, id)) AS min_id, arg_min(date, (value, id)) AS date_min,
-  arg_min(id, (-value, id)) AS max_id, arg_min(date, (-value, id)) AS date_max
+  arg_min({'id': id, 'date': date}, (value, id)).id AS min_id,
+  arg_min({'id': id, 'date': date}, (value, id)).date AS date_min,
+  arg_min({'id': id, 'date': date}, (-value, id)).id AS max_id,
+  arg_min({'id': id, 'date': date}, (-value, id)).date AS date_max
 FROM m GROUP BY wellbore_id, record_id, code, mnemonic
 """
 
