@@ -198,9 +198,15 @@ class SessionMachine:
         return out
 
     def apply(self, t, seq, ev, token, action=None, form=None):
-        """Apply one user event; returns the emitted rows."""
+        """Apply one user event; returns the emitted rows.
+
+        Session events without a token (null payload) cannot name a session
+        and are ignored; the quarantine job lists them.
+        """
         out = []
         self.last_t = t
+        if token is None and ev in (LOGIN, LOGOUT, TIMEOUT, KILLED, ACTION):
+            return out
         if ev == LOGIN:
             if self.active is not None:
                 self._close(self.active, t, out)
