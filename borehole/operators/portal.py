@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from borehole.functions import columns as C
 from borehole.functions.ordering import with_ordinal, with_prior_max
 from borehole.operators import sessions as S
+from borehole.session import materialize
 
 
 def user_directory(users: DataFrame, groups: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def usage_report(log: DataFrame, users: DataFrame, groups: DataFrame) -> DataFra
     scalar subquery and exploded per user instead of cross-joining tables.
     """
     sessions = S.sessions_from(S.replay(log))
-    monthly = S.monthly_from_sessions(sessions)
+    monthly = materialize(S.monthly_from_sessions(sessions))
     months = monthly.agg(F.sort_array(F.collect_set("month"))).scalar()
     seen = (S.usable_events(log).filter(F.col("user_id") > 0)
             .select("user_id").distinct())

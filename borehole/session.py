@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,3 +36,14 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
     """A folder for one job under the work root; a new one per run unless ``run`` is given."""
     return os.path.join(work_root(spark), name, run or uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and continue from the stored copy.
+
+    Used where one expensive result (such as the session replay) feeds
+    several parts of a job; it also cuts the lineage, so a lost executor
+    does not force the replay to run again.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
