@@ -84,26 +84,28 @@ def usable_events(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
 def _next_stop(events: DataFrame, stops: DataFrame) -> DataFrame:
     """For each user event (user_id, t, seq), the first restart after it.
 
-    Same-day restarts are found by an equi-join on the day; later days come
-    from a calendar of each day's first restart, whose size is bounded by the
-    number of days the log spans, not by the number of events.
+    Events and restarts are laid in one (t, seq) order, split into hour
+    buckets.  Inside a bucket a running minimum over the rows after each
+    event (taken in reverse order, so the frame only grows) finds the next
+    restart; past the bucket's end, the first restart of the later buckets
+    comes from the small table of buckets.  No event is paired with more than
+    its own answer, however many restarts a bucket holds.
     """
-    day = C.floor_div(F.col("t"), 86400)
-    ev = events.select("user_id", "t", "seq", day.alias("day"))
-    st = stops.select(day.alias("day"), F.struct(F.col("t").alias("t"),
-                                                 F.col("seq").alias("seq")).alias("stop"))
     key = F.struct(F.col("t").alias("t"), F.col("seq").alias("seq"))
-    same = (ev.join(st, "day", "inner")
-            .filter(F.col("stop") > key)
-            .groupBy("user_id", "t", "seq").agg(F.min("stop").alias("same_day")))
-    firsts = st.groupBy("day").agg(F.min("stop").alias("first"))
-    days = ev.select("day").distinct().join(firsts, "day", "full")
-    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    calendar = days.select("day", F.min("first").over(later).alias("later"))
-    out = (ev.join(same, ["user_id", "t", "seq"], "left")
-           .join(calendar, "day", "left"))
-    return out.select("user_id", "t", "seq",
-                      F.least("same_day", "later").alias("next_stop"))
+    hour = C.floor_div(F.col("t"), 3600)
+    ev = events.select("user_id", "t", "seq", F.lit(None).cast(
+        "struct<t:bigint,seq:bigint>").alias("stop"))
+    st = stops.select(F.lit(None).cast("bigint").alias("user_id"), "t", "seq",
+                      key.alias("stop"))
+    rows = ev.unionByName(st).withColumn("_h", hour)
+    per_hour = rows.groupBy("_h").agg(F.min("stop").alias("_first"))
+    later = Window.orderBy(F.col("_h").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_hour.select("_h", F.min("_first").over(later).alias("_later"))
+    after = (Window.partitionBy("_h").orderBy(F.col("t").desc(), F.col("seq").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    within = rows.withColumn("_next", F.min("stop").over(after))
+    out = within.filter(F.col("user_id").isNotNull()).join(carry, "_h", "inner")
+    return out.select("user_id", "t", "seq", F.least("_next", "_later").alias("next_stop"))
 
 
 REPLAY_INPUT = ["user_id", "seq", "t", "event_id", "token", "action", "form", "stop", "final_t"]

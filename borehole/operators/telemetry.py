@@ -163,10 +163,14 @@ def filled_channel_grid(index: DataFrame, values: DataFrame, as_of: datetime,
 
 
 def decode_activity(codes: DataFrame, activity_codes: DataFrame) -> DataFrame:
-    """Attach the activity label to ``code``; unknown codes become their text."""
+    """Attach the activity label to ``code``; unknown codes become their text.
+
+    The dictionary is small; Spark's size-checked automatic broadcast picks
+    the join, so no hint is forced on it.
+    """
     names = activity_codes.select(F.col("id").cast("double").alias("code"),
                                   F.col("name_ru").alias("label"))
-    return (codes.join(F.broadcast(names), "code", "left")
+    return (codes.join(names, "code", "left")
             .withColumn("activity", F.coalesce(F.col("label"), C.code_text("code")))
             .drop("label"))
 
