@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from borehole.functions import columns as C
+from borehole.session import ship_package
 
 # Encodings tried in order, and the text the first non-blank line must hold.
 ENCODINGS = ("IBM866", "UTF-8", "windows-1251", "KOI8-R")
@@ -63,6 +64,7 @@ def decode_files(files: DataFrame, encodings=ENCODINGS, marker: str = MARKER) ->
     strictly and whose first non-blank line holds ``marker``; nulls when none does.
     """
     encs = tuple(encodings)
+    ship_package(files.sparkSession)
 
     @F.pandas_udf("struct<encoding:string,text:string>")
     def detect(content: pd.Series) -> pd.DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from borehole.functions import columns as C
+from borehole.session import ship_package
 
 # Event ids of the portal log and their names.
 LOGIN, LOGOUT, TIMEOUT, KILLED, STOP, ACTION = 1, 2, 3, 4, 7, 8
@@ -302,6 +303,7 @@ class SessionReplay:
 
 def replay(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
     """Run the session state machine over the whole log; all row kinds."""
+    ship_package(log.sparkSession)
     rows = replay_input(log, noise)
     return SessionReplay(rows.asTable().partitionBy("user_id").orderBy("t", "seq"))
 

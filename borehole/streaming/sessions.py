@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from borehole.functions import columns as C
 from borehole.functions.ordering import with_prior_max
 from borehole.operators import sessions as S
+from borehole.session import ship_package
 from borehole.streaming.common import exists, read_all, run_until_caught_up, write_batch
 
 DAY_MS = 86_400_000
@@ -182,6 +183,7 @@ def session_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_ms: in
         *[F.lit(None).cast(tp).alias(n) for n, tp in (
             ("t", "bigint"), ("seq", "bigint"), ("event_id", "int"), ("token", "string"),
             ("action", "string"), ("form", "string"))])
+    ship_package(spark)
     fn = _replay_group(t_cut, final_stops, final_new, lateness_ms // 1000, flush)
     out = (events.unionByName(state).groupBy("user_id").applyInPandas(fn, OUT)).cache()
     sess_cols = [f.name for f in SESSION_ROWS.fields]
