@@ -131,3 +131,24 @@ def format_duration(seconds: str | Column) -> Column:
 def gib(nbytes: str | Column) -> Column:
     """Bytes as GiB rounded to two places, ties to even."""
     return F.bround(col(nbytes).cast("double") / F.lit(1024.0 ** 3), 2)
+
+
+def ts_text(ts: str | Column, pattern: str) -> Column:
+    """Format a zone-less timestamp from its fields, whatever the session time zone.
+
+    ``pattern`` is one of 'yyyy-MM-dd', 'yyyy-MM', 'HH', 'yyyyMMdd_HHmmss' or
+    'yyyy-MM-dd HH:mm:ss'.  (``date_format`` would pass through the session
+    zone and shift wall times that fall into a daylight-saving gap.)
+    """
+    t = col(ts)
+    y, mo, d = F.year(t), F.month(t), F.dayofmonth(t)
+    h, mi, s = F.hour(t), F.minute(t), F.second(t)
+    forms = {
+        "yyyy-MM-dd": ("%04d-%02d-%02d", (y, mo, d)),
+        "yyyy-MM": ("%04d-%02d", (y, mo)),
+        "HH": ("%02d", (h,)),
+        "yyyyMMdd_HHmmss": ("%04d%02d%02d_%02d%02d%02d", (y, mo, d, h, mi, s)),
+        "yyyy-MM-dd HH:mm:ss": ("%04d-%02d-%02d %02d:%02d:%02d", (y, mo, d, h, mi, s)),
+    }
+    fmt, parts = forms[pattern]
+    return F.when(t.isNotNull(), F.format_string(fmt, *parts))

@@ -78,7 +78,7 @@ def usage_matrix(report: DataFrame, measure: str = "login") -> DataFrame:
     months = sorted(r[0] for r in report.select("month").distinct().collect())
     labels = [m.strftime("%Y-%m") for m in months]
     cell = F.col(f"{measure}_s")
-    keyed = report.withColumn("label", F.date_format("month", "yyyy-MM"))
+    keyed = report.withColumn("label", C.ts_text("month", "yyyy-MM"))
     wide = (keyed.groupBy("user_id", "full_name", "group_name", "position", "organization",
                           f"total_{measure}_s")
             .pivot("label", labels).agg(F.sum(cell)))
