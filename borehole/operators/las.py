@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from borehole.functions import columns as C
-from borehole.session import ship_package
+from borehole.session import materialize, ship_package
 
 # Encodings tried in order, and the text the first non-blank line must hold.
 ENCODINGS = ("IBM866", "UTF-8", "windows-1251", "KOI8-R")
@@ -259,7 +259,9 @@ class LasBatch:
     def __init__(self, files: DataFrame, catalog: DataFrame, wells: DataFrame,
                  encodings=ENCODINGS, marker: str = MARKER, null_value: float = NULL_VALUE):
         self.files = files
-        self.decoded = decode_files(files, encodings, marker)
+        # decoding runs Python once per file; the decoded text is stored so the
+        # parsing steps below reuse it and a lost executor does not redo it
+        self.decoded = materialize(decode_files(files, encodings, marker))
         self.sections = las_sections(self.decoded)
         self.curves = las_curves(self.sections)
         self.samples = las_samples(self.sections, self.curves, null_value)

@@ -261,7 +261,9 @@ def wide_samples(index: DataFrame, values: DataFrame, record_id: int = 1,
     for ch in chosen:
         is_ch = F.col("mnemonic") == ch
         aggs.append(F.max(F.when(is_ch, F.col("value"))).alias(ch))
-        conflicts.append(F.count_distinct(F.when(is_ch, F.col("value"))) > 1)
+        # two different readings <=> smallest and largest differ; no distinct aggregate
+        conflicts.append(F.coalesce(F.min(F.when(is_ch, F.col("value")))
+                                    != F.max(F.when(is_ch, F.col("value"))), F.lit(False)))
     conflict_any = conflicts[0]
     for c in conflicts[1:]:
         conflict_any = conflict_any | c
