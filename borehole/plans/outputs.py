@@ -1,7 +1,7 @@
 """Writers for the datasets the jobs hand to people and downstream systems.
 
 Every writer produces partitioned Parquet, CSV or JSON from Spark tasks, so
-no dataset passes through the driver.  Folders are replaced as a whole, or
+no dataset passes through the Spark driver.  Folders are replaced as a whole, or
 per partition where a rerun must not touch other partitions.
 """
 
