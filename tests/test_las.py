@@ -108,3 +108,67 @@ def test_wrong_wellbore_and_no_target(spark):
                       "/data/las/incoming/a.las": "no_target",
                       "/data/las/2/10/a.las": "unknown_well"}
     assert batch.accepted().count() == 0
+
+
+def _brute_force(files):
+    """Plain-Python reading of the stored files, straight from the file format rules."""
+    import re
+    number = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    codecs = [("IBM866", "cp866"), ("UTF-8", "utf-8"), ("windows-1251", "cp1251"),
+              ("KOI8-R", "koi8_r")]
+    decode, curves, samples = {}, set(), set()
+    for path, content in files:
+        enc, text = None, None
+        for name, codec in codecs:
+            try:
+                t = bytes(content).decode(codec)
+            except UnicodeDecodeError:
+                continue
+            first = next((ln.rstrip("\r") for ln in t.split("\n") if ln.rstrip("\r").strip()), "")
+            if "LAS файл" in first:
+                enc, text = name, t
+                break
+        if text is None:
+            decode[path] = (None, None)
+            continue
+        body = text[:-1] if text.endswith("\n") else text
+        lines = [ln[:-1] if ln.endswith("\r") else ln for ln in body.split("\n")]
+        decode[path] = (enc, len(lines))
+        section, pos, line_no, names = None, 0, 0, []
+        for ln in lines:
+            s = ln.lstrip(" \t")
+            if s.startswith("~"):
+                section = s[1:2].upper()
+                continue
+            if s.startswith("#") or not ln.strip():
+                continue
+            if section == "C":
+                pos += 1
+                before, _, after = ln.partition(".")
+                unit = re.match(r"[^\s:]*", after).group(0) or None
+                desc = after.partition(":")[2].strip() or None if ":" in after else None
+                curves.add((path, pos, before.strip(), unit, desc))
+                names.append(before.strip())
+            elif section == "A":
+                tokens = ln.split()
+                if not tokens or not number.match(tokens[0]):
+                    continue
+                line_no += 1
+                for i, curve in enumerate(names, start=1):
+                    tok = tokens[i - 1] if i <= len(tokens) else None
+                    v = float(tok) if tok is not None and number.match(tok) else None
+                    samples.add((path, line_no, i, curve, None if v == -32768.0 else v))
+    return decode, curves, samples
+
+
+def test_parsing_matches_plain_python_on_stored_files(spark, root):
+    from borehole import jobs
+    files = [(r.path, r.content) for r in
+             spark.read.parquet(f"{root}/las_files.parquet").select("path", "content").collect()]
+    decode, curves, samples = _brute_force(files)
+    got_decode = {r.path: (r.encoding, r.lines) for r in jobs.las_decode(spark, root).collect()}
+    assert got_decode == decode
+    got_curves = {tuple(r) for r in jobs.las_curves(spark, root).collect()}
+    assert got_curves == curves
+    got_samples = {tuple(r) for r in jobs.las_samples(spark, root).collect()}
+    assert got_samples == samples

@@ -24,6 +24,9 @@ CASES = [
     ("volume_usage", arc.VOLUME_USAGE_SQL),
     ("pending_segments", arc.PENDING_SEGMENTS_SQL),
     ("archive_refile_plan", arc.ARCHIVE_REFILE_PLAN_SQL),
+    ("oldest_archive_day", arc.OLDEST_ARCHIVE_DAY_SQL),
+    ("retention_plan", arc.RETENTION_PLAN_SQL),
+    ("sync_segments", arc.SYNC_SEGMENTS_SQL),
     ("telemetry_export", export.TELEMETRY_EXPORT_SQL),
     ("chunked_csv_export", export.CHUNKED_CSV_EXPORT_SQL),
     ("telemetry_snapshot_load", snapshot.TELEMETRY_SNAPSHOT_LOAD_SQL),
