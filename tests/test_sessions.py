@@ -116,3 +116,89 @@ def test_usage_report_zero_fills_every_user_month(spark):
     rows = {r.user_id: r for r in portal.usage_report(log, users, groups).collect()}
     assert rows[5].login_s == 100 and rows[5].full_name == "Ivanov"
     assert rows[99].login_s == 0 and rows[99].full_name is None
+
+
+def _plain_replay(rows):
+    """The session rules applied to the whole log in one loop (independent check)."""
+    kept = [r for r in rows if r["event_id"] not in (5, 6, 9)
+            and (r["event_id"] == 7 or r["user_id"] > 0)]
+    kept.sort(key=lambda r: (r["date"] // 1000, r["seq"]))
+    users = {}
+    for r in kept:
+        t, uid, ev, data = r["date"] // 1000, r["user_id"], r["event_id"], r["data"]
+        if ev == 7 and uid == -1:
+            for u in users.values():
+                if u["active"] is not None:
+                    _plain_close(u, u["active"], t)
+            continue
+        if uid <= 0:
+            continue
+        u = users.setdefault(uid, {"active": None, "blocked": set(), "s": {}})
+        if ev in (1, 2, 3, 8) and data is None or ev == 4 and data is None:
+            continue
+        if ev == 1:
+            if u["active"] is not None:
+                _plain_close(u, u["active"], t)
+            elif data in u["blocked"]:
+                continue
+            s = u["s"].setdefault(data, {"login": 0, "video": 0, "timer": None, "opened": False})
+            s.update(start=t, last=t, opened=True)
+            u["active"] = data
+        elif ev in (2, 3, 4):
+            tok = data.split("=", 1)[0] if ev == 4 else data
+            if u["active"] is None:
+                if ev != 4:
+                    u["blocked"].add(tok)
+            elif tok == u["active"]:
+                _plain_close(u, tok, t)
+            else:
+                u["blocked"].add(tok)
+                u["s"].setdefault(tok, {"login": 0, "video": 0, "timer": None, "opened": False,
+                                        "start": 0, "last": 0})
+        elif ev == 8 and u["active"] is not None:
+            tok, _, rest = data.partition("!")
+            if tok not in u["s"]:
+                continue
+            parts = rest.split("=") if "!" in data else []
+            action = parts[1] if len(parts) > 1 else None
+            form = "".join(parts[2:])
+            s = u["s"][tok]
+            if form == "" or form.startswith("Camera"):
+                if action in ("fopen", "fclose") and s["timer"] is not None:
+                    s["video"] += t - s["timer"]
+                    s["timer"] = None
+                if action == "fopen":
+                    s["timer"] = t
+            s["last"] = t
+    end = max(r["date"] // 1000 for r in kept)
+    out = {}
+    for uid, u in users.items():
+        if u["active"] is not None:
+            _plain_close(u, u["active"], end)
+        for tok, s in u["s"].items():
+            if s["opened"]:
+                out[(uid, tok)] = (s["start"], s["last"], s["login"], s["video"])
+    return out
+
+
+def _plain_close(u, tok, t):
+    s = u["s"][tok]
+    if s["timer"] is not None:
+        s["video"] += t - s["timer"]
+        s["timer"] = None
+    s["last"] = t
+    s["login"] += t - s["start"]
+    u["active"] = None
+
+
+def test_replay_matches_plain_loop_on_stored_log(spark):
+    import os
+    from borehole.functions import columns as C
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    log = spark.read.parquet(f"{root}/user_log.parquet")
+    want = _plain_replay([r.asDict() for r in log.collect()])
+    got = {(r.user_id, r.token): (r.start_s, r.last_s, r.login_s, r.video_s) for r in
+           ses.user_sessions(log).select(
+               "user_id", "token", C.ts_to_epoch_seconds("start").alias("start_s"),
+               C.ts_to_epoch_seconds("last").alias("last_s"), "login_s", "video_s").collect()}
+    assert got == want
