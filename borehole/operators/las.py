@@ -44,7 +44,12 @@ def _python_codec(name: str) -> str:
     return {"IBM866": "cp866", "windows-1251": "cp1251", "KOI8-R": "koi8_r"}.get(name, name)
 
 
-def _detect(content: bytes, encodings, marker):
+def _detect(content: bytes, encodings, marker, given=None):
+    if given:
+        try:
+            return given, content.decode(_python_codec(given))
+        except (UnicodeDecodeError, LookupError):
+            return None, None
     for enc in encodings:
         try:
             text = content.decode(_python_codec(enc))
@@ -59,22 +64,33 @@ def _detect(content: bytes, encodings, marker):
     return None, None
 
 
-def decode_files(files: DataFrame, encodings=ENCODINGS, marker: str = MARKER) -> DataFrame:
+def decode_files(files: DataFrame, encodings=ENCODINGS, marker: str = MARKER,
+                 given: DataFrame | None = None) -> DataFrame:
     """Add ``encoding`` and ``text``: the first encoding that decodes the whole file
     strictly and whose first non-blank line holds ``marker``; nulls when none does.
+
+    ``given`` (path, encoding) names the encoding of files an operator has
+    checked by hand; those are decoded with it and skip the marker test.
     """
     encs = tuple(encodings)
     ship_package(files.sparkSession)
 
     @F.pandas_udf("struct<encoding:string,text:string>")
-    def detect(content: pd.Series) -> pd.DataFrame:
-        found = [_detect(bytes(c), encs, marker) if c is not None else (None, None)
-                 for c in content]
+    def detect(content: pd.Series, forced: pd.Series) -> pd.DataFrame:
+        found = [_detect(bytes(c), encs, marker, f if isinstance(f, str) else None)
+                 if c is not None else (None, None)
+                 for c, f in zip(content, forced)]
         return pd.DataFrame(found, columns=["encoding", "text"])
 
-    d = files.withColumn("_d", detect(F.col("content")))
-    return d.select(*[c for c in files.columns if c != "content"],
-                    F.col("_d.encoding").alias("encoding"), F.col("_d.text").alias("text"))
+    if given is not None:
+        files = files.join(given.select("path", F.col("encoding").alias("_given")), "path",
+                           "left")
+    else:
+        files = files.withColumn("_given", F.lit(None).cast("string"))
+    d = files.withColumn("_d", detect(F.col("content"), F.col("_given")))
+    keep = [c for c in files.columns if c not in ("content", "_given")]
+    return d.select(*keep, F.col("_d.encoding").alias("encoding"),
+                    F.col("_d.text").alias("text"))
 
 
 def _lines(text: Column) -> Column:
@@ -83,9 +99,10 @@ def _lines(text: Column) -> Column:
     return F.split(body, "\n", -1)
 
 
-def las_decode(files: DataFrame, encodings=ENCODINGS, marker: str = MARKER) -> DataFrame:
+def las_decode(files: DataFrame, encodings=ENCODINGS, marker: str = MARKER,
+               given: DataFrame | None = None) -> DataFrame:
     """Per file: the detected encoding (null when rejected) and its line count."""
-    d = decode_files(files, encodings, marker)
+    d = decode_files(files, encodings, marker, given)
     return d.select("path", "encoding",
                     F.when(F.col("text").isNotNull(), F.size(_lines(F.col("text"))))
                     .cast("bigint").alias("lines"))
@@ -257,11 +274,12 @@ class LasBatch:
     """The parsed tables of one batch of LAS files, built once and reused."""
 
     def __init__(self, files: DataFrame, catalog: DataFrame, wells: DataFrame,
-                 encodings=ENCODINGS, marker: str = MARKER, null_value: float = NULL_VALUE):
+                 encodings=ENCODINGS, marker: str = MARKER, null_value: float = NULL_VALUE,
+                 given: DataFrame | None = None):
         self.files = files
         # decoding runs Python once per file; the decoded text is stored so the
         # parsing steps below reuse it and a lost executor does not redo it
-        self.decoded = materialize(decode_files(files, encodings, marker))
+        self.decoded = materialize(decode_files(files, encodings, marker, given))
         self.sections = las_sections(self.decoded)
         self.curves = las_curves(self.sections)
         self.samples = las_samples(self.sections, self.curves, null_value)

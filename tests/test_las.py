@@ -172,3 +172,11 @@ def test_parsing_matches_plain_python_on_stored_files(spark, root):
     assert got_curves == curves
     got_samples = {tuple(r) for r in jobs.las_samples(spark, root).collect()}
     assert got_samples == samples
+
+
+def test_given_encoding_overrides_rejection(spark):
+    # a UTF-16 file is rejected unless its encoding is given
+    df = files_df(spark, [("/x.las", DEPTH_FILE.encode("utf-16"))])
+    given = spark.createDataFrame([("/x.las", "utf-16")], "path string, encoding string")
+    (row,) = las.las_decode(df, given=given).collect()
+    assert row.encoding == "utf-16" and row.lines == DEPTH_FILE.count("\n")
