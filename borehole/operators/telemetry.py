@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from borehole.functions import columns as C
+from borehole.functions.ordering import with_prior_max
 
 SHARD = ["wellbore_id", "record_id"]
 TIME_RECORDS = (1, 11, 12)
@@ -381,16 +382,15 @@ def channel_coverage(index: DataFrame, values: DataFrame) -> DataFrame:
                       (F.col("with_reading") / F.col("samples")).alias("coverage"))
 
 
-def backfilled_samples(index: DataFrame) -> DataFrame:
+def backfilled_samples(index: DataFrame, bucket_ids: int = 100_000) -> DataFrame:
     """Index rows whose date is older than a row with a lower id in the shard.
 
-    A running maximum over each shard ordered by id: Spark streams the sorted
-    shard through the window, so memory stays bounded per task.
+    The running maximum of date in id order is taken per id bucket and
+    carried across buckets through the small table of bucket maxima, so a
+    shard holding much of the fleet's samples is spread over many tasks.
     """
     rows = index.filter(F.col("date").isNotNull()).select(*SHARD, "id", "date")
-    w = (Window.partitionBy(*SHARD).orderBy("id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    with_prior = rows.withColumn("prior_max", F.max("date").over(w))
+    with_prior = with_prior_max(rows, "id", "date", bucket_ids, "prior_max", tuple(SHARD))
     late = with_prior.filter(F.col("date") < F.col("prior_max"))
     return late.select(*SHARD, "id", "date", "prior_max",
                        F.timestamp_diff("SECOND", F.col("date"), F.col("prior_max"))
