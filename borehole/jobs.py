@@ -78,6 +78,10 @@ def wide_samples(spark: SparkSession, root: str) -> DataFrame:
     return tel.wide_samples(t.telemetry_index, t.telemetry_values)
 
 
+def long_samples(spark: SparkSession, root: str) -> DataFrame:
+    return tel.long_samples(wide_samples(spark, root))
+
+
 def available_records(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return tel.available_records(t.telemetry_index, t.wells, REPORT_AS_OF, REPORT_DAYS)

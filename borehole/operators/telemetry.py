@@ -273,6 +273,18 @@ def wide_samples(index: DataFrame, values: DataFrame, record_id: int = 1,
     return out.select("wellbore_id", "id", "date", "depth", *chosen, "conflict")
 
 
+def long_samples(wide: DataFrame, channels=WIDE_CHANNELS) -> DataFrame:
+    """Wide sample rows back to one row per sample and channel reading.
+
+    Date and depth stay the sample's index; every chosen channel, the depth
+    reading ``DMEA`` included, becomes a ``(mnemonic, value)`` row.  Empty
+    cells give no row, so wide and long forms hold the same readings.
+    """
+    chosen = [c for c in channels if c in wide.columns]
+    rows = wide.unpivot(["wellbore_id", "id", "date", "depth"], chosen, "mnemonic", "value")
+    return rows.filter(F.col("value").isNotNull())
+
+
 # --------------------------------------------------------------------------
 # Shard bookkeeping
 # --------------------------------------------------------------------------
@@ -519,6 +531,15 @@ FROM (SELECT *, count(DISTINCT value) OVER (PARTITION BY wellbore_id, id, mnemon
 GROUP BY wellbore_id, id, date, depth
 """
 
+LONG_SAMPLES_SQL = """
+SELECT i.wellbore_id, i.id, i.date, i.depth, v.mnemonic, max(v.value) AS value
+FROM telemetry_values v JOIN (SELECT DISTINCT * FROM telemetry_index WHERE record_id = 1) i
+  ON v.wellbore_id = i.wellbore_id AND v.record_id = i.record_id AND v.idx_id = i.id
+WHERE v.record_id = 1 AND v.mnemonic IN ('ACTC', 'DMEA', 'HKLA', 'WOBA', 'RPMA', 'SPPA')
+GROUP BY i.wellbore_id, i.id, i.date, i.depth, v.mnemonic
+HAVING max(v.value) IS NOT NULL
+"""
+
 AVAILABLE_RECORDS_SQL = """
 WITH c AS (
   SELECT wellbore_id, record_id, count(*) AS samples FROM telemetry_index

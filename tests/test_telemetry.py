@@ -17,6 +17,7 @@ CASES = [
     ("sample_activity", tel.SAMPLE_ACTIVITY_SQL),
     ("activity_extremes_observed", tel.ACTIVITY_EXTREMES_OBSERVED_SQL),
     ("wide_samples", tel.WIDE_SAMPLES_SQL),
+    ("long_samples", tel.LONG_SAMPLES_SQL),
     ("available_records", tel.AVAILABLE_RECORDS_SQL),
     ("curve_extents", tel.CURVE_EXTENTS_SQL),
     ("high_water_ids", tel.HIGH_WATER_IDS_SQL),
