@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ PASSES = 4
 CLASSES = 4096
 END = CLASSES - 1
 #: Words whose counts every task holds; the counts of all others are joined.
-FREQUENT = 200_000
+FREQUENT = 100_000
 #: Distinct words that a task counts before it hands them on.
 COUNTED = 400_000
 #: Tokens that one recursion handles side by side.
@@ -43,16 +45,30 @@ def class_of(word: str | Column) -> Column:
     return (F.crc32(F.concat(F.substring(word, 1, 2), F.substring(word, -1, 1))) % END).cast("int")
 
 
-class Classes(dict):
-    """Maps the first two bytes and the last one of a word to its class."""
+class Vocabulary:
+    """The frequent words with their counts; other words only have a class."""
 
-    def __missing__(self, letters: bytes) -> int:
-        self[letters] = value = crc32(letters) % END
-        return value
+    def __init__(self, words: list[bytes], counts: np.ndarray):
+        self.place = {word: i for i, word in enumerate(words)}
+        self.letters: dict[bytes, int] = {}
+        self.classes = np.array([*map(self._class, words), END], np.uint16)
+        self.log_counts = np.log10(np.append(counts, 0.5) + 0.5)  # the last one, 0, stands for a count that isn't here
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        """The classes of a text's tokens, its end included."""
-        return np.array([*(self[w[:2] + w[-1:]] for w in words), END], np.uint16)
+    def _class(self, word: bytes) -> int:
+        letters = word[:2] + word[-1:]
+        if letters not in self.letters:
+            self.letters[letters] = crc32(letters) % END
+        return self.letters[letters]
+
+    def look_up(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Places of a text's words (-1: not frequent), classes of its tokens with the end, and its rare words."""
+        words = text.lower().split()
+        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
+        classes = np.append(self.classes[places], np.uint16(END))
+        at = np.flatnonzero(places < 0)
+        rare = [words[i] for i in at.tolist()]
+        classes[at] = [*map(self._class, rare)]
+        return places, classes, rare
 
 
 @dataclass(frozen=True)
@@ -150,15 +166,29 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(text_bytes()).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, masses: np.ndarray, states: int = STATES, passes: int = PASSES) -> Model:
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> Vocabulary:
+    """The words from some count up, as many as stay within ``most``; only they reach the driver."""
+    level = F.floor(F.log2("n") * 16)
+    total, lowest = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        total += row.words
+        if total > most:
+            break
+        lowest = row.level
+    if lowest is None:
+        return Vocabulary([], np.empty(0))
+    found = counts.where(level >= lowest).toArrow()
+    return Vocabulary(found["word"].to_pylist(), found["n"].to_numpy())
+
+
+def train(docs: DataFrame, masses: np.ndarray, words: Broadcast, states: int = STATES, passes: int = PASSES) -> Model:
     """Baum-Welch over all of ``docs``; ``masses`` are the smoothed counts of the classes.
 
     The same documents give the same model up to rounding: the first guess comes
     from a fixed seed.  What reaches the driver has the size of the model.
     """
     def encode(batch: pa.RecordBatch) -> dict:
-        classes = Classes()
-        return {"classes": [classes.of(t.as_py().lower().split()).tobytes() for t in batch["text"]]}
+        return {"classes": [words.value.look_up(t.as_py())[1].tobytes() for t in batch["text"]]}
 
     coded = stored(by_batch(docs.select(text_bytes()), encode, "classes binary"), "hmm")
     share = masses / masses.sum()
@@ -217,23 +247,19 @@ def language_scores(docs: DataFrame, learn_from: Column) -> DataFrame:
     for r in by_class:
         masses[r.c] += r.mass
     masses[END] += ends
-    common = counts.orderBy(F.desc("n"), "word").limit(FREQUENT)
-    known = {bytes(r.word): r.n for r in common.collect()}
-    shared = spark.sparkContext.broadcast((train(learnt, masses), np.log10(masses), known))
+    words = spark.sparkContext.broadcast(frequent_words(counts))
+    model, log_mass, log_end = train(learnt, masses, words), np.log10(masses), float(np.log10(ends + 0.5))
 
     def run(batch: pa.RecordBatch) -> dict:
-        model, log_mass, known = shared.value
-        classes, sequences = Classes(), []
+        vocabulary, sequences = words.value, []
         out = {name: [] for name in ("n_tokens", "n_known", "log_counts", "rare")}
         for text in batch["text"]:
-            words = text.as_py().lower().split()
-            found = [known.get(w, 0) for w in words]
-            sequences.append(classes.of(words))
-            seen = np.array([ends, *found])
-            out["n_tokens"].append(len(seen))
-            out["n_known"].append(int(np.count_nonzero(seen)))
-            out["log_counts"].append(float(np.log10(seen[(seen > 0) | (np.arange(len(seen)) == 0)] + 0.5).sum()))
-            out["rare"].append([w for w, n in zip(words, found, strict=True) if not n])
+            places, classes, rare = vocabulary.look_up(text.as_py())
+            sequences.append(classes)
+            out["n_tokens"].append(len(classes))
+            out["n_known"].append(len(places) - len(rare) + (ends > 0))
+            out["log_counts"].append(float(vocabulary.log_counts[places].sum()) + log_end)
+            out["rare"].append(rare)
         likelihood = np.empty(len(sequences))
         for group in side_by_side(sequences):
             likelihood[group] = Parallel([sequences[i] for i in group], model).forward()
