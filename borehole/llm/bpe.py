@@ -2,8 +2,9 @@
 
 A text is split into pieces by the vocabulary's pattern.  Each piece starts as
 single bytes, and the adjacent pair of lowest rank merges until no pair has a
-rank.  Texts repeat most of their words, so every task merges a distinct word
-once and looks it up afterwards.  Decoding joins the bytes of the ids.
+rank.  Texts repeat most of their words, so a task merges the distinct new
+pieces of a stretch of text all together, in arrays, and looks them up
+afterwards.  Decoding joins the bytes of the ids.
 """
 
 from __future__ import annotations
@@ -11,9 +12,14 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
+import sys
+import unicodedata
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +30,18 @@ from borehole.session import ship_package
 #: How the rank files split a text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Distinct words that a task remembers; further ones are merged each time they appear.
-REMEMBERED = 400_000
-LONGEST_REMEMBERED = 40
+#: Distinct pieces that a task remembers; beyond that it starts anew.
+REMEMBERED = 240_000
+#: Characters of text whose pieces are looked up together.
+STRETCH = 4_000_000
+#: Longer pieces, in bytes, are merged one by one.
+LONG = 100
 
 #: Unicode white space, as the pattern's ``\s`` has it.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: The pattern never joins two words, so a text may first be cut at white space, which is faster.
-COARSE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+SPACE = "\t-\r \x85\xa0  -     　"
+#: The same split for the standard library, which is faster but takes numerals such as ½ and Ⅳ for letters.
+PLAIN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w{SPACE}]|_)+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+NUMERALS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -40,27 +50,67 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one piece: the adjacent pair of lowest rank, the leftmost of equals, merges first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    if len(piece) > 200:
-        return _merge_long(piece, ranks)
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    never = len(ranks) + 1
-    pairs = [ranks.get(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
-    while pairs:
-        lowest = min(pairs)
-        if lowest == never:
-            break
-        i = pairs.index(lowest)
-        parts[i] += parts.pop(i + 1)
-        pairs.pop(i)
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], never)
-        if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], never)
-    return [ranks[p] for p in parts]
+class Merges:
+    """The pairs of tokens that merge, as sorted arrays."""
+
+    never = np.iinfo(np.int32).max
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = sorted((ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
+                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self.ranks, (self.keys, merged) = ranks, np.array([*pairs, (1 << 62, self.never)], np.int64).T.copy()
+        self.merged = merged.astype(np.int32)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+
+    def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rank of each pair, which is also the id it merges to."""
+        key = a.astype(np.int64) << 32 | b
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.merged[at], self.never)
+
+    def merge(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each piece with its ids (int32 each).
+
+        Pieces of equal token count form a matrix.  In every round a row
+        either is finished or merges its lowest pair, the leftmost of equals,
+        and so moves to the next smaller matrix.
+        """
+        by_length: dict[int, list[bytes]] = defaultdict(list)
+        for piece in pieces:
+            if piece in self.ranks:
+                yield piece, self.ranks[piece].to_bytes(4, sys.byteorder)
+            elif len(piece) > LONG:
+                yield piece, np.array(_merge_long(piece, self.ranks), np.int32).tobytes()
+            else:
+                by_length[len(piece)].append(piece)
+        length = max(by_length, default=0)
+        names, ids, ranks = np.empty(0, object), np.empty((0, length), np.int32), np.empty((0, max(length - 1, 0)), np.int32)
+        while length:
+            if fresh := by_length.get(length):
+                more = self.single[np.frombuffer(b"".join(fresh), np.uint8)].reshape(-1, length)
+                names = np.concatenate([names, np.fromiter(fresh, object, len(fresh))])
+                ids = np.concatenate([ids, more])
+                ranks = np.concatenate([ranks, self.rank(more[:, :-1], more[:, 1:])])
+            best = ranks.argmin(1) if length > 1 else np.zeros(len(ids), int)
+            lowest = ranks[np.arange(len(ids)), best] if length > 1 else np.full(len(ids), self.never)
+            done = lowest == self.never
+            found, size = ids[done].tobytes(), 4 * length
+            yield from zip(names[done], (found[i:i + size] for i in range(0, len(found), size)), strict=True)
+            names, ids, ranks, best, lowest = (x[~done] for x in (names, ids, ranks, best, lowest))
+            length -= 1
+            if not length:
+                break
+            row = np.arange(len(ids))
+            ids[row, best] = lowest
+            stay = np.ones(ids.shape, bool)
+            stay[row, best + 1] = False
+            ids = ids[stay].reshape(-1, length)
+            stay = np.ones(ranks.shape, bool)
+            stay[row, best] = False
+            ranks = ranks[stay].reshape(len(ids), length - 1)
+            for at, side in ((best - 1, best > 0), (best, best < length - 1)):
+                r, c = row[side], at[side]
+                ranks[r, c] = self.rank(ids[r, c], ids[r, c + 1])
 
 
 def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -86,26 +136,35 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts if p is not None]
 
 
-class Encoder(dict):
-    """Maps a stretch of text without inner white space to its ids, merging it on first sight."""
+class Encoder:
+    """Turns texts into ids and remembers the pieces it has merged."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         import regex
 
-        super().__init__()
-        self.ranks, self.pieces = ranks, regex.compile(pattern).findall
+        self.merges, self.known, self.split_any = Merges(ranks), {}, regex.compile(PATTERN).findall
 
-    def __missing__(self, stretch: str) -> tuple[int, ...]:
-        ids = tuple(i for piece in self.pieces(stretch) for i in merge(piece.encode(), self.ranks))
-        if len(self) < REMEMBERED and len(stretch) <= LONGEST_REMEMBERED:
-            self[stretch] = ids
-        return ids
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids (int32 each) of every text."""
+        split = [PLAIN.findall(t) if t.isascii() or NUMERALS.isdisjoint(t) else self.split_any(t) for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [*set().union(*split).difference(self.known)]
+        found = dict(self.merges.merge([piece.encode() for piece in new]))
+        self.known.update((piece, found[piece.encode()]) for piece in new)
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for ids in map(self.__getitem__, COARSE.findall(text)):
-            out += ids
-        return out
+
+def _stretches(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, a bounded number of characters at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size > STRETCH:
+            yield held
+            held, size = [], 0
+    yield held
 
 
 _LOADED: dict[str, tuple] = {}
@@ -131,7 +190,9 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str | Col
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         found = _once("encoder", shared, Encoder)
-        return pa.array([found.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        ids = [i for stretch in _stretches(texts) for i in found.encode(stretch)]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return encode.asNondeterministic()  # so Spark encodes once, however many columns use the ids
 
@@ -144,7 +205,9 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str | Col
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         tokens = _once("decoder", shared, lambda ranks: {rank: token for token, rank in ranks.items()})
-        return pa.array([b"".join(map(tokens.__getitem__, i.as_py() or ())) for i in ids], pa.binary())
+        flat, ends = ids.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        return pa.array([b"".join(map(tokens.__getitem__, flat[a:b].tolist()))
+                         for a, b in zip([0, *ends], ends, strict=False)], pa.binary())
 
     return decode
 
