@@ -124,9 +124,10 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     The columns stay null where that response is missing.
     """
     originals = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), *(F.col(c).alias(f"original_{c}") for c in columns)
-    ).dropDuplicates(["refers_to"])
-    return (records.join(originals, "refers_to", "left")
+        F.col("record_id").alias("original_id"), *(F.col(c).alias(f"original_{c}") for c in columns)
+    ).dropDuplicates(["original_id"])
+    # a response is its own original, which spreads responses over tasks
+    return (records.join(originals, F.coalesce("refers_to", "record_id") == F.col("original_id"), "left")
             .withColumns({c: F.coalesce(c, f"original_{c}") for c in columns}).select(records.columns))
 
 
