@@ -31,7 +31,7 @@ from borehole.session import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Distinct pieces that a task remembers; beyond that it starts anew.
-REMEMBERED = 240_000
+REMEMBERED = 200_000
 #: Characters of text whose pieces are looked up together.
 STRETCH = 4_000_000
 #: Longer pieces, in bytes, are merged one by one.
@@ -191,6 +191,7 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str | Col
     def encode(texts: pa.Array) -> pa.Array:
         found = _once("encoder", shared, Encoder)
         ids = [i for stretch in _stretches(texts) for i in found.encode(stretch)]
+        found.known.clear()  # the worker lives on and may serve other work next
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 

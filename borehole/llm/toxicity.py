@@ -35,7 +35,7 @@ GRADES = 3
 #: Tasks that share the work on the sample.
 PARTS = 12
 #: Distinct words that a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
