@@ -73,7 +73,8 @@ def code_text(code: str | Column) -> Column:
     """Numeric code as text: integer text when whole, plain decimal otherwise."""
     c = col(code)
     whole = c == F.floor(c)
-    return F.when(whole, F.floor(c).cast("bigint").cast("string")).otherwise(c.cast("string"))
+    decimal = F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), "0+$", "")
+    return F.when(whole, F.floor(c).cast("bigint").cast("string")).otherwise(F.coalesce(decimal, c.cast("string")))
 
 
 def reading_flag(value: str | Column, high: float = HIGH_READING) -> Column:

@@ -396,7 +396,7 @@ def rig_activity_classifier(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental jobs
 
 def _table_stream(spark: SparkSession, root: str, name: str):
-    return stream_common.file_stream(spark, root, schemas_of(name), glob=f"{name}.parquet")
+    return stream_common.table_stream(spark, root, name, schemas_of(name))
 
 
 def schemas_of(name: str):

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 FEATURE_CHANNELS = ("HKLA", "WOBA", "RPMA", "TQA", "SPPA", "MFIA", "ROPA", "BPOS")
 # Stand-in for a missing reading; far outside every channel's physical range.
 MISSING = -1.0e6
+# Training rows lie in this many partitions, so that the forest's random draws don't depend on the cluster.
+TRAINING_PARTITIONS = 16
 
 
 def labelled_samples(index: DataFrame, values: DataFrame, activity_codes: DataFrame,
@@ -32,7 +34,7 @@ def labelled_samples(index: DataFrame, values: DataFrame, activity_codes: DataFr
     presence flag, so the trees can split on absence.
     """
     idx = index.filter(F.col("record_id") == record_id).select("wellbore_id", "id", "date")
-    vals = values.filter(F.col("record_id") == record_id).select(
+    vals = values.filter((F.col("record_id") == record_id) & F.col("mnemonic").isin("ACTC", *channels)).select(
         "wellbore_id", F.col("idx_id").alias("id"), "mnemonic", "value").distinct()
     joined = vals.join(idx.dropDuplicates(["wellbore_id", "id"]), ["wellbore_id", "id"], "inner")
     aggs = [F.count_distinct(F.when(F.col("mnemonic") == "ACTC", F.col("value"))).alias("_codes"),
@@ -59,7 +61,8 @@ def train_and_predict(samples: DataFrame, split: datetime, seed: int = 42,
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees,
                                     maxDepth=depth, seed=seed, maxBins=64)
-    train = samples.filter(F.col("date") < cut)
+    train = (samples.filter(F.col("date") < cut).repartition(TRAINING_PARTITIONS, "wellbore_id", "id")
+             .sortWithinPartitions("wellbore_id", "id", "date"))
     test = samples.filter(F.col("date") >= cut)
     model = Pipeline(stages=[assembler, forest]).fit(train)
     scored = model.transform(test)

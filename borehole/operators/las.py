@@ -236,8 +236,8 @@ def load_target_check(files: DataFrame, sections: DataFrame, wells: DataFrame) -
     p = F.col("path")
     has = p.rlike(TARGET)
     t = files.select("path",
-                     F.when(has, F.regexp_extract(p, TARGET, 1).cast("bigint")).alias("well_id"),
-                     F.when(has, F.regexp_extract(p, TARGET, 2).cast("bigint")).alias("wellbore_id"))
+                     F.when(has, F.regexp_extract(p, TARGET, 1).try_cast("bigint")).alias("well_id"),
+                     F.when(has, F.regexp_extract(p, TARGET, 2).try_cast("bigint")).alias("wellbore_id"))
     w = wells.select(F.col("id").alias("well_id"), F.col("wellbore_id").alias("_wb"),
                      F.col("name").alias("_name"), F.lit(True).alias("_known"))
     well_lines = sections.filter((F.col("section") == "W") & (F.col("kind") == "content"))
@@ -332,15 +332,16 @@ class LasBatch:
         """One index row per kept line and record of the mode, ids after ``high_water``.
 
         ``high_water`` has (wellbore_id, record_id, max_id); None numbers from 1.
-        Ids follow (path, line_no) within a wellbore: each line's rank inside
-        its file plus the line count of the wellbore's earlier files, taken
-        over the small table of per-file counts.
+        Ids follow (path, line_no) within a wellbore and load mode: each line's
+        rank inside its file plus the line count of the earlier files of that
+        mode, taken over the small table of per-file counts.  Depth and time
+        files fill different records, so neither leaves gaps in the other's ids.
         """
         lines = self.index_lines()
         in_file = F.row_number().over(Window.partitionBy("path").orderBy("line_no"))
         ranked = lines.withColumn("_rank", in_file)
-        counts = ranked.groupBy("wellbore_id", "path").agg(F.count(F.lit(1)).alias("_n"))
-        earlier = (Window.partitionBy("wellbore_id").orderBy("path")
+        counts = ranked.groupBy("wellbore_id", "mode_records", "path").agg(F.count(F.lit(1)).alias("_n"))
+        earlier = (Window.partitionBy("wellbore_id", "mode_records").orderBy("path")
                    .rowsBetween(Window.unboundedPreceding, -1))
         offsets = counts.select("wellbore_id", "path",
                                 F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
@@ -410,20 +411,25 @@ def xml_payloads(batch: LasBatch) -> DataFrame:
     """One XML request per decoded file: its mapped curves with records, and the data
     rows as semicolon-joined values in file order.
     """
+    def escaped(text):
+        for sign, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+            text = F.replace(text, F.lit(sign), F.lit(entity))
+        return text
+
     draft = batch.draft.filter(F.col("mnemonic").isNotNull())
     curve_xml = draft.groupBy("path").agg(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("position", "mnemonic", "record_id"))),
         lambda c: F.format_string('<curve position="%d" mnemonic="%s" record="%d"/>',
-                                  c["position"], c["mnemonic"], c["record_id"])), "").alias("cx"))
+                                  c["position"], escaped(c["mnemonic"]), c["record_id"])), "").alias("cx"))
     cells = batch.samples.select("path", "line_no", "position",
-                                 F.coalesce(F.col("value").cast("string"), F.lit("")).alias("v"))
+                                 F.coalesce(C.code_text("value"), F.lit("")).alias("v"))
     rows = (cells.groupBy("path", "line_no")
             .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "v"))),
                                           lambda c: c["v"]), ";").alias("row")))
     data = rows.groupBy("path").agg(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("line_no", "row"))),
         lambda r: F.concat(F.lit("<row>"), r["row"], F.lit("</row>"))), "").alias("dx"))
-    doc = F.concat(F.lit('<?xml version="1.0" encoding="UTF-8"?><request path="'), F.col("path"),
+    doc = F.concat(F.lit('<?xml version="1.0" encoding="UTF-8"?><request path="'), escaped(F.col("path")),
                    F.lit('"><curves>'), F.coalesce("cx", F.lit("")), F.lit("</curves><data>"),
                    F.coalesce("dx", F.lit("")), F.lit("</data></request>"))
     return curve_xml.join(data, "path", "full").select("path", doc.alias("xml"))

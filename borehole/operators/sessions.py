@@ -60,7 +60,7 @@ def parse_payload(log: DataFrame) -> DataFrame:
          .when(ev == ACTION, F.substring_index(data, "!", 1)).alias("token"),
         F.when((ev == KILLED) & has_eq, F.expr("substr(data, instr(data, '=') + 1)"))
          .alias("new_token"),
-        F.when((ev == ACTION) & first.rlike("^[0-9]+$"), first.cast("bigint")).alias("action_s"),
+        F.when((ev == ACTION) & first.rlike("^[0-9]+$"), first.try_cast("bigint")).alias("action_s"),
         F.when(ev == ACTION, F.get(parts, 1)).alias("action"),
         F.when(ev == ACTION, form).alias("form"))
 

@@ -92,7 +92,7 @@ class JdbcTables:
 
     ``names`` maps a table name to the database's name for it (for example an
     upper-case or schema-qualified name); unmapped names are used as given.
-    Tables listed in ``ranged`` are read with :func:`scan_id_ranges` on ``id``.
+    Tables listed in ``ranged`` are read with :func:`scan_id_ranges` on their sample id.
     """
 
     def __init__(self, spark: SparkSession, url: str,
@@ -109,7 +109,8 @@ class JdbcTables:
     def read(self, name: str) -> DataFrame:
         table = self.names.get(name, name)
         if name in self.ranged:
-            df = scan_id_ranges(self.spark, self.url, table, "id", self.step, self.properties)
+            column = "idx_id" if name == "telemetry_values" else "id"
+            df = scan_id_ranges(self.spark, self.url, table, column, self.step, self.properties)
         else:
             df = read_table(self.spark, self.url, table, self.properties)
         return conform_columns(df, name)
