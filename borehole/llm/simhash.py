@@ -192,7 +192,9 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         rows, keys = candidate_keys(values)
         return {"key": keys, "fp": values[rows]}
 
-    keyed = by_batch(fps.select("fp"), run, "key long, fp long")
+    # a fingerprint gives dozens of keys, so few small input files must not mean few tasks
+    parts = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = by_batch(fps.select("fp").repartition(parts, "fp"), run, "key long, fp long")
     shared = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("lo"), F.max("fp").alias("hi"))
               .where("lo < hi").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
