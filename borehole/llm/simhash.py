@@ -154,7 +154,7 @@ def _links(max_bits: int):
                         a.append(np.array([x], np.uint64))
                         b.append(np.array([y], np.uint64))
                 elif end - begin > 2:
-                    for members, root in _forest(np.unique(fps[begin:end]), max_bits):
+                    for members, root in _forest(np.unique(fps[begin:end].view(np.int64)).view(np.uint64), max_bits):
                         a.append(members)
                         b.append(np.full(len(members), root, np.uint64))
             join = lambda parts: np.concatenate([*parts, np.empty(0, np.uint64)]).view(np.int64)
@@ -180,9 +180,9 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints that hold together all within ``max_bits``.
 
     Links of a dense group are a spanning set: no pair within the bound ends
-    up in different components, but not every pair is listed.  The fingerprints
-    under a key are compared in blocks, so a key shared by very many is spread
-    over tasks.
+    up in different components, but not every pair is listed, and some may be
+    listed twice.  The fingerprints under a key are compared in blocks, so a
+    key shared by very many is spread over tasks.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the keys find fingerprints that differ in up to 3 bits")
@@ -202,7 +202,7 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                       F.greatest("own", "other").cast("long").alias("y"), "fp"))
     ship_package(fps.sparkSession)
     return (spread.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
-            .mapInArrow(_links(max_bits), "a long, b long").distinct())
+            .mapInArrow(_links(max_bits), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
