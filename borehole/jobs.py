@@ -8,9 +8,10 @@ DataFrames and parameters, for use on any other source.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from borehole.operators import archive as arc
 from borehole.operators import catalog as cat
@@ -20,6 +21,7 @@ from borehole.operators import las
 from borehole.operators import portal
 from borehole.operators import sessions as ses
 from borehole.operators import telemetry as tel
+from borehole.operators import timeline
 from borehole.plans import export
 from borehole.plans import extremes as ext
 from borehole.plans import snapshot
@@ -34,6 +36,8 @@ from borehole.sources.tables import Tables
 REPORT_AS_OF = datetime(2024, 4, 1)
 REPORT_DAYS = 14
 BACKFILL_FIRST = datetime(2024, 1, 15)
+# A well is finished when it has not changed for this long.
+FINISHED_AFTER = timedelta(hours=10)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -68,6 +72,23 @@ def sample_activity(spark: SparkSession, root: str) -> DataFrame:
     return tel.sample_activity(t.telemetry_index, t.telemetry_values, t.activity_codes)
 
 
+def activity_time_balance(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return timeline.activity_time_balance(t.telemetry_index, t.telemetry_values, t.activity_codes)
+
+
+def record_alignment(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return timeline.record_alignment(t.telemetry_index, t.telemetry_values)
+
+
+def well_closing_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    finished = t.wells.filter(F.col("modified_date") < F.lit(REPORT_AS_OF - FINISHED_AFTER).cast("timestamp_ntz"))
+    return ext.closing_report(t.telemetry_index, t.telemetry_values, finished, t.rig_sources, t.activity_codes,
+                              t.channel_catalog, REPORT_DAYS)
+
+
 def activity_extremes_observed(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return tel.activity_extremes_observed(t.telemetry_index, t.telemetry_values)
@@ -278,6 +299,10 @@ def sync_segments(spark: SparkSession, root: str) -> DataFrame:
     return arc.sync_segments(_t(spark, root).video_files, SYNC_FROM, SYNC_TO)
 
 
+def sync_grid(spark: SparkSession, root: str) -> DataFrame:
+    return arc.sync_grid(_t(spark, root).video_files, SYNC_FROM, SYNC_TO)
+
+
 def pending_segments(spark: SparkSession, root: str) -> DataFrame:
     return arc.pending_segments(_t(spark, root).video_files)
 
