@@ -24,6 +24,7 @@ from borehole.operators import telemetry as tel
 from borehole.operators import timeline
 from borehole.plans import export
 from borehole.plans import extremes as ext
+from borehole.plans import outputs
 from borehole.plans import snapshot
 from borehole.session import job_dir
 from borehole.streaming import common as stream_common
@@ -381,6 +382,10 @@ def las_ingest(spark: SparkSession, root: str) -> DataFrame:
     return batch.value_rows(rows)
 
 
+def las_replaced_values(spark: SparkSession, root: str) -> DataFrame:
+    return outputs.replaced_values(_las_batch(spark, root), _t(spark, root).telemetry_values)
+
+
 def las_ingest_replace(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     batch = las.LasBatch(t.las_files, t.channel_catalog, t.wells)

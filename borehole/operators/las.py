@@ -286,6 +286,22 @@ class LasBatch:
         self.draft = las_mapping_draft(self.curves, catalog)
         self.targets = load_target_check(files, self.sections, wells)
         self.catalog = catalog
+        self.confirmed: DataFrame | None = None
+
+    def confirm(self, mapping: DataFrame) -> None:
+        """Load by ``mapping`` (path, position, curve, mnemonic, record_id) from now on, not by the catalog.
+
+        Files whose curves it does not list one for one are no longer accepted.
+        """
+        self.confirmed = mapping.select("path", F.col("position").cast("int").alias("position"), "curve",
+                                        "mnemonic", F.col("record_id").cast("int").alias("record_id"))
+
+    def misfits(self) -> DataFrame:
+        """Files whose confirmed mapping does not fit their curves."""
+        own = self.curves.select("path", "position", F.nullif(_strip(F.col("curve")), F.lit("")).alias("own"))
+        both = own.join(self.confirmed.withColumnRenamed("curve", "stated").withColumn("listed", F.lit(True)),
+                        ["path", "position"], "full")
+        return both.where(F.col("listed").isNull() | ~F.col("own").eqNullSafe(F.col("stated"))).select("path").distinct()
 
     def rejected(self) -> DataFrame:
         """Files no encoding decodes."""
@@ -295,15 +311,19 @@ class LasBatch:
     def accepted(self) -> DataFrame:
         """Decoded files whose stated wellbore belongs to the stated well."""
         ok = self.targets.filter(F.col("status") == "ok").select("path", "wellbore_id")
-        return ok.join(self.decoded.filter(F.col("encoding").isNotNull()).select("path"),
-                       "path", "left_semi")
+        ok = ok.join(self.decoded.filter(F.col("encoding").isNotNull()).select("path"), "path", "left_semi")
+        return ok if self.confirmed is None else ok.join(self.misfits(), "path", "left_anti")
 
     def channel_records(self) -> DataFrame:
         """Per file and curve, the mnemonic and record it loads into (index TIME excluded).
 
         A curve maps by its upper-cased name to the lowest record of the mode
-        whose catalog lists it; DEPT maps to DMEA.
+        whose catalog lists it; DEPT maps to DMEA.  A confirmed mapping takes the
+        catalog's place; of several curves for one channel the first is loaded.
         """
+        if self.confirmed is not None:
+            return (self.confirmed.where(F.coalesce(F.upper("curve"), F.lit("")) != "TIME").dropna(subset=["mnemonic", "record_id"])
+                    .groupBy("path", "mnemonic", "record_id").agg(F.min("position").alias("position")))
         modes = file_mode(self.curves)
         c = (self.curves.join(modes, "path", "inner")
              .withColumn("mnemonic", _lookup_mnemonic(F.col("curve")))

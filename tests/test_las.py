@@ -180,3 +180,44 @@ def test_given_encoding_overrides_rejection(spark):
     given = spark.createDataFrame([("/x.las", "utf-16")], "path string, encoding string")
     (row,) = las.las_decode(df, given=given).collect()
     assert row.encoding == "utf-16" and row.lines == DEPTH_FILE.count("\n")
+
+
+def test_confirmed_mapping_decides_what_is_loaded(spark, tmp_path):
+    """Edits of the draft take effect, and a mapping for other curves rejects its file."""
+    from pyspark.sql import functions as F
+
+    from borehole.plans import outputs
+
+    files = files_df(spark, [("/data/las/1/10/a.las", DEPTH_FILE.encode()), ("/data/las/1/10/b.las", DEPTH_FILE.encode())])
+    wells = spark.createDataFrame([(1, "Скважина-1", 10)], WELLS)
+    index = spark.createDataFrame([(10, 8, 5)], "wellbore_id bigint, record_id int, id bigint")
+    batch = las.LasBatch(files, catalog_df(spark), wells)
+    pres, skip = F.col("curve") == "PRES", F.col("curve") == "SKIP"
+    mapping = batch.draft.withColumns({
+        "mnemonic": F.when(pres | skip, "SPPA").otherwise(F.col("mnemonic")),
+        "record_id": F.when(pres | skip, 8).otherwise(F.col("record_id")),
+        "curve": F.when(F.col("path").endswith("b.las") & skip, "OTHER").otherwise(F.col("curve"))})
+    rows = outputs.load_confirmed(batch, mapping, index, str(tmp_path / "mapping")).collect()
+    assert sorted((r.record_id, r.idx_id, r.mnemonic, r.value) for r in rows) == [
+        (2, 1, "DMEA", 100.0), (2, 2, "DMEA", 100.5), (2, 3, "DMEA", 101.0), (8, 6, "SPPA", 12.5), (8, 8, "SPPA", 13.5)]
+
+
+def test_replace_load_is_one_snapshot_and_repeatable(spark, tmp_path):
+    from borehole.plans import outputs
+
+    files = files_df(spark, [("/data/las/1/10/a.las", DEPTH_FILE.encode())])
+    batch = las.LasBatch(files, catalog_df(spark), spark.createDataFrame([(1, "Скважина-1", 10)], WELLS))
+    index = spark.createDataFrame([(10, 2, 1, None, 7.0), (10, 2, 9, None, 9.0)],
+                                  "wellbore_id bigint, record_id int, id bigint, date timestamp_ntz, depth double")
+    values = spark.createDataFrame(
+        [(10, 2, 1, "PRES", 1.0, None), (10, 2, 1, "PRES", 2.0, "x"), (10, 2, 2, "PRES", 3.0, None), (10, 2, 9, "PRES", 4.0, None)],
+        "wellbore_id bigint, record_id int, idx_id bigint, mnemonic string, value double, value_str string")
+    seen = []
+    for _ in range(2):
+        outputs.replace_load(batch, index, values, str(tmp_path))
+        folder = outputs.current_snapshot(spark, str(tmp_path))
+        index, values = (spark.read.parquet(f"{folder}/{t}") for t in ("telemetry_index", "telemetry_values"))
+        seen.append([sorted(map(str, df.collect())) for df in (index, values, spark.read.parquet(f"{folder}/curve_extents"))])
+    assert seen[0] == seen[1]
+    pres = sorted((r.idx_id, r.value) for r in values.where("mnemonic = 'PRES'").collect())
+    assert pres == [(1, 12.5), (2, 3.0), (3, 13.5), (9, 4.0)]
