@@ -37,6 +37,8 @@ from borehole.sources.tables import Tables
 REPORT_AS_OF = datetime(2024, 4, 1)
 REPORT_DAYS = 14
 BACKFILL_FIRST = datetime(2024, 1, 15)
+# Periods of the usage report, in the forms in which people ask for them.
+REPORT_PERIODS = [("2024-01-15", "2024-02-15"), ("2024-02-01 08:00:00", "1709251200000"), (1706745600, 1711929600123)]
 # A well is finished when it has not changed for this long.
 FINISHED_AFTER = timedelta(hours=10)
 
@@ -249,6 +251,10 @@ def monthly_usage(spark: SparkSession, root: str) -> DataFrame:
     return ses.monthly_usage(_t(spark, root).user_log)
 
 
+def period_usage(spark: SparkSession, root: str) -> DataFrame:
+    return ses.period_usage(_t(spark, root).user_log, REPORT_PERIODS)
+
+
 def total_usage(spark: SparkSession, root: str) -> DataFrame:
     return ses.total_usage(_t(spark, root).user_log)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names of the spreadsheet's 19 columns, in sheet order.
@@ -21,6 +21,21 @@ def name_cells(sheet: DataFrame) -> DataFrame:
     return sheet.select("row_no", *cells)
 
 
+def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An exported inventory file (no heading, ragged records) as ``line`` and the 19 named columns.
+
+    Records count in file order; one with line breaks inside counts once.
+    Missing and empty fields are null, fields past the 19th are dropped, and
+    other text keeps its blanks.  ``path`` names one file, which a single task
+    reads because quoted line breaks leave no safe place to split it.
+    """
+    fields = ", ".join(f"{name} string" for name in INVENTORY_CELLS)
+    rows = spark.read.schema(fields).csv(path, multiLine=True, quote='"', escape='"', encoding="UTF-8",
+                                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return rows.select((F.monotonically_increasing_id() + 1).alias("line"),
+                       *(F.nullif(F.col(name), F.lit("")).alias(name) for name in INVENTORY_CELLS))
+
+
 def nest_inventory(rows: DataFrame) -> DataFrame:
     """Cells 8 to 11 nested as the database record."""
     db = F.struct(*[F.col(k).alias(v) for k, v in DATABASE_FIELDS.items()]).alias("database")

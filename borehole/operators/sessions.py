@@ -17,6 +17,10 @@ at most one per user event.
 
 from __future__ import annotations
 
+import math
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
@@ -371,6 +375,39 @@ def total_usage(log: DataFrame) -> DataFrame:
                     C.format_duration("video_s").alias("video_text"))
 
 
+def epoch_seconds(instant: int | float | str) -> int:
+    """Epoch seconds of a date as people write it.
+
+    Numbers and all-digit text are epoch seconds or finer; their first ten
+    digits count.  Other text is an ISO date, with or without a time, in UTC.
+    """
+    text = str(instant).strip() if isinstance(instant, str) else str(int(instant))
+    if text.isdecimal():
+        return int(text[:10])
+    moment = datetime.fromisoformat(text)
+    return math.floor((moment if moment.tzinfo else moment.replace(tzinfo=UTC)).timestamp())
+
+
+def period_usage(log: DataFrame, periods: list[tuple[int | float | str, int | float | str]]) -> DataFrame:
+    """Sessions, login and camera seconds per user for each report period, numbered from 1.
+
+    Each period is replayed from its own part of the log, bounds included: what
+    came before is unknown, and open sessions end with the period's last event.
+    Users without a session in a period count 0 there.
+    """
+    parts = []
+    for number, (start, stop) in enumerate(((epoch_seconds(a), epoch_seconds(b)) for a, b in periods), 1):
+        part = log.where(F.col("date").between(start * 1000, stop * 1000))
+        used = user_sessions(part).groupBy("user_id").agg(
+            F.count("*").alias("sessions"), F.sum("login_s").alias("login_s"), F.sum("video_s").alias("video_s"))
+        seen = part.where("user_id > 0").select("user_id").distinct()
+        parts.append(seen.join(used, "user_id", "left").select(
+            F.lit(number).alias("period"), C.epoch_seconds_to_ts(F.lit(start)).alias("start"),
+            C.epoch_seconds_to_ts(F.lit(stop)).alias("stop"), "user_id",
+            *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("sessions", "login_s", "video_s"))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB, over the stored tables as views), used by the tests.
 
 LOG_PAYLOADS_SQL = """

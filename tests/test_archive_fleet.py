@@ -67,3 +67,14 @@ def test_inventory_latest_row_wins(spark):
 
 def test_inventory_matches_reference_sql(spark, root, duck):
     assert_same_rows(jobs.server_inventory(spark, root), duck, fleet.SERVER_INVENTORY_SQL)
+
+
+def test_inventory_csv_is_read_as_the_full_grid(spark, tmp_path):
+    """Ragged records, quoted breaks and blanks; the cells are made up for the test."""
+    file = tmp_path / "inventory.csv"
+    long = ",".join(["x"] * 21)
+    file.write_text(f'a, net ,"say ""hi"", twice"\n"two\nlines"\n,"",q\n{long}\n', encoding="utf-8")
+    rows = fleet.read_inventory_csv(spark, str(file)).orderBy("line").collect()
+    assert [tuple(r)[:4] for r in rows] == [
+        (1, "a", " net ", 'say "hi", twice'), (2, "two\nlines", None, None), (3, None, None, "q"), (4, "x", "x", "x")]
+    assert rows[0].service_desk is None and rows[3].service_desk == "x"

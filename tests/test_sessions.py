@@ -202,3 +202,27 @@ def test_replay_matches_plain_loop_on_stored_log(spark):
                "user_id", "token", C.ts_to_epoch_seconds("start").alias("start_s"),
                C.ts_to_epoch_seconds("last").alias("last_s"), "login_s", "video_s").collect()}
     assert got == want
+
+
+def test_dates_in_mixed_forms():
+    from borehole.operators.sessions import epoch_seconds
+
+    assert epoch_seconds("2024-02-01") == epoch_seconds("1706745600") == epoch_seconds(1706745600123) == 1706745600
+    assert epoch_seconds("2024-02-01 08:00:00") == epoch_seconds("2024-02-01T11:00:00+03:00") == 1706745600 + 8 * 3600
+
+
+def test_period_usage_replays_each_period_alone(spark, root):
+    from pyspark.sql import functions as F
+
+    from borehole import jobs
+    from borehole.operators import sessions
+
+    log = jobs.Tables(spark, root).user_log
+    both = sessions.period_usage(log, [("2024-01-15", "2024-02-15"), ("2023-12-01", "2024-05-01")]).cache()
+    whole = {r.user_id: (r.login_s, r.video_s) for r in jobs.total_usage(spark, root).collect()}
+    users = {r.user_id for r in log.where("user_id > 0").select("user_id").distinct().collect()}
+    got = {r.user_id: (r.login_s, r.video_s) for r in both.where("period = 2").collect()}
+    assert got == {u: whole.get(u, (0, 0)) for u in users}
+    lo, hi = 1705276800000, 1707955200000
+    part = sessions.user_sessions(log.where(F.col("date").between(lo, hi)))
+    assert both.where("period = 1").agg(F.sum("sessions")).first()[0] == part.count()
