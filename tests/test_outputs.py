@@ -86,3 +86,25 @@ def test_mapping_draft_round_trip(spark, root):
     back = outputs.read_mapping_draft(spark, out)
     assert back.count() == draft.count()
     assert set(draft.columns) <= set(back.columns)
+
+
+def test_chunked_csv_has_one_header_per_wellbore(spark, root, tmp_path):
+    """A wellbore's chunk files, in order, are one CSV; writing again changes nothing."""
+    import csv
+    from pathlib import Path
+
+    from borehole.plans import export
+
+    chunks = jobs.chunked_csv_export(spark, root).cache()
+    for _ in range(2):
+        export.write_chunked_csv(chunks, str(tmp_path))
+    want = {}
+    for r in chunks.orderBy("wellbore_id", "idx_id", "mnemonic", "date").collect():
+        want.setdefault(r.wellbore_id, []).append((str(r.idx_id), r.mnemonic, r.value))
+    folders = list((tmp_path / "data").glob("wellbore_id=*"))
+    assert len(folders) == len(want)
+    for folder in folders:
+        files = sorted(folder.glob("chunk_no=*/part-*"), key=lambda p: int(Path(p).parent.name.split("=")[1]))
+        rows = list(csv.reader(line for f in files for line in f.read_text(encoding="utf-8").splitlines()))
+        assert rows[0] == export.CSV_COLUMNS
+        assert [(r[0], r[3], float(r[4])) for r in rows[1:]] == want[int(folder.name.split("=")[1])]
