@@ -142,11 +142,15 @@ def disguised(text: str) -> list[tuple[int, int, int]]:
 
 
 def personal_data(text: str) -> list[tuple[int, int, int, bool]]:
-    """``(kind, start, end, disguised)`` in order; plain finds win over disguised ones they overlap."""
+    """``(kind, start, end, disguised)`` in order.
+
+    All plain finds stay.  A disguised one goes only if a plain one of its kind covers it, as a plain find may be
+    just the part of an identifier that needs no rewriting.
+    """
     plain = identifiers(text)
     found = [(*p, False) for p in plain]
     for kind, start, end in disguised(text):
-        if not any(k == kind and start < e and s < end for k, s, e in plain):
+        if not any(k == kind and s <= start and end <= e for k, s, e in plain):
             found.append((kind, start, end, True))
     return sorted(found)
 

@@ -51,6 +51,13 @@ def test_disguised_finds_map_back_to_the_source():
         ("email", "a@b.com", False), ("email", "c [at] d [dot] org", True)]
 
 
+def test_partly_disguised_finds_are_whole():
+    assert shown("to jаne@example.com") == [  # Cyrillic a
+        ("email", "jаne@example.com", True), ("email", "ne@example.com", False)]
+    assert shown("jane@mail.exаmple.com") == [  # Cyrillic a
+        ("email", "jane@mail.ex", False), ("email", "jane@mail.exаmple.com", True)]
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("", "look at the dot on the map", "one two three go", "meet at noon (at the rig) dot dot dot",
                  "version 1.2.3", "x" * 100000, "1" * 100000, "[.] a " * 2000):
@@ -59,9 +66,9 @@ def test_ordinary_prose_is_left_alone():
 
 def test_redaction_and_odd_rows(spark):
     rows = [(1, "Mail a@b.com or +1 (706) 555-3138.", None), (2, None, 0), (3, "", 0), (4, "дата 10.0.0.1", 1),
-            (4, "дата 10.0.0.1", 1), (5, "none", 4)]
+            (4, "дата 10.0.0.1", 1), (5, "none", 4), (6, "to jаne@mail.exаmple.com.", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     got = [tuple(r) for r in pii.redact(docs).orderBy("doc_id").collect()]
     assert got == [(1, "Mail [EMAIL] or [PHONE].", 24), (2, None, None), (3, "", 0), (4, "дата [IP]", 9),
-                   (4, "дата [IP]", 9), (5, "none", 4)]
+                   (4, "дата [IP]", 9), (5, "none", 4), (6, "to [EMAIL].", 11)]
     assert pii.redact(docs.limit(0)).count() == 0
