@@ -43,6 +43,7 @@ ENDINGS = "com|org|net|edu|gov|info|biz|io|co|ai|app|dev|de|fr|es|it|nl|pl|ru|uk
 BRACKETED = re.compile(r"\s?[\[({<]\s?(?:(at|@)|(dot|point|\.))\s?[\])}>]\s?", re.I)
 SPOKEN_ADDRESS = re.compile(
     rf"(?<=[a-z0-9_])(\s+at\s+|\s*@\s*)([a-z0-9-]+)((?:(?:\s+dot\s+|\.)[a-z0-9-]+)*?)(?:\s+dot\s+|\.)(?:{ENDINGS})\b", re.I)
+SPOKEN_AT = re.compile(r"\sat\s", re.I)
 SPOKEN_DOT = re.compile(r"\s+dot\s+", re.I)
 DIGIT_DOT = re.compile(r"(?<=[0-9])\s?(?:dot|point)\s?(?=[0-9])", re.I)
 SPELLED = re.compile(rf"\b(?:plus\s+)?(?:{DIGIT})(?:[\s-]{{1,2}}(?:{DIGIT})){{6,}}\b", re.I)
@@ -88,6 +89,18 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _local_dots(text: str, ats: set[int]) -> Iterator[tuple[int, int, str]]:
+    """Edits of the spoken dots that join the words before each "at"."""
+    dots = {m.end(): m.start() for m in SPOKEN_DOT.finditer(text)}
+    for at in ats if dots else ():
+        start = at
+        while start > 0 and text[start - 1] in LOCAL_PART:
+            start -= 1
+            if start in dots:
+                yield dots[start], start, "."
+                start = dots[start]
+
+
 def _edits(text: str) -> list[tuple[int, int, str]]:
     """What the transducers rewrite: ``(start, end, replacement)``."""
     edits = []
@@ -96,10 +109,13 @@ def _edits(text: str) -> list[tuple[int, int, str]]:
         edits += [(*m.span(), "@" if m[1] else ".") for m in BRACKETED.finditer(text)]
     if "dot" in lower or "point" in lower:
         edits += [(*m.span(), ".") for m in DIGIT_DOT.finditer(text)]
-    if re.search(r"\sdot\s", lower):
+    if "@" in text or SPOKEN_AT.search(text):
         for m in SPOKEN_ADDRESS.finditer(text):
-            edits.append((*m.span(1), "@"))
+            if m[1] != "@":
+                edits.append((*m.span(1), "@"))
             edits += [(*d.span(), ".") for d in SPOKEN_DOT.finditer(text, m.end(1), m.end())]
+    if "dot" in lower:
+        edits += _local_dots(text, {m.start() for m in re.finditer("@", text)} | {e[0] for e in edits if e[2] == "@"})
     if any(word in lower for word in ("two", "three", "four", "five", "six", "seven", "eight", "nine", "zero")):
         for m in SPELLED.finditer(text):
             edits += [(*d.span(), DIGITS.get(d[0].lower(), "+")) for d in SPELLED_PART.finditer(text, *m.span())]

@@ -58,6 +58,14 @@ def test_partly_disguised_finds_are_whole():
         ("email", "jane@mail.ex", False), ("email", "jane@mail.exаmple.com", True)]
 
 
+def test_spoken_addresses_are_whole():
+    for address in ("jane @ example.com", "jane at example.com", "jane dot doe at example dot com",
+                    "j dot r dot doe @ example.com", "jane dot doe (at) rig-mail [dot] example"):
+        assert shown(f"mail {address} now") == [("email", address, True)]
+    assert shown("mail jane dot doe@example.com now") == [
+        ("email", "jane dot doe@example.com", True), ("email", "doe@example.com", False)]
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("", "look at the dot on the map", "one two three go", "meet at noon (at the rig) dot dot dot",
                  "version 1.2.3", "x" * 100000, "1" * 100000, "[.] a " * 2000):
