@@ -46,8 +46,12 @@ SPOKEN_ADDRESS = re.compile(
 SPOKEN_AT = re.compile(r"\sat\s", re.I)
 SPOKEN_DOT = re.compile(r"\s+dot\s+", re.I)
 DIGIT_DOT = re.compile(r"(?<=[0-9])\s?(?:dot|point)\s?(?=[0-9])", re.I)
-SPELLED = re.compile(rf"\b(?:plus\s+)?(?:{DIGIT})(?:[\s-]{{1,2}}(?:{DIGIT})){{6,}}\b", re.I)
-SPELLED_PART = re.compile(rf"plus\s+|{DIGIT}", re.I)
+#: Numbers of figures and spelled digits, with what people put between them.
+MIXED = re.compile(rf"(?:\bplus\s+)?(?:(?<![0-9])[0-9]++|\b(?:{DIGIT})\b)"
+                   rf"(?:(?:\s{{0,2}}(?:dot|point)\s{{0,2}}|\.|[\s()-]{{1,3}})(?:[0-9]++|(?:{DIGIT})\b))++", re.I)
+#: What is rewritten in them: digits, the gaps between spelled ones, dots and a plus.
+SPELLED_PART = re.compile(
+    rf"({DIGIT})|(?<=[a-z])([\s-]{{1,2}})(?=(?:{DIGIT})\b)|(\s*(?:dot|point)\s*)|plus\s+", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -116,9 +120,10 @@ def _edits(text: str) -> list[tuple[int, int, str]]:
             edits += [(*d.span(), ".") for d in SPOKEN_DOT.finditer(text, m.end(1), m.end())]
     if "dot" in lower:
         edits += _local_dots(text, {m.start() for m in re.finditer("@", text)} | {e[0] for e in edits if e[2] == "@"})
-    if any(word in lower for word in ("two", "three", "four", "five", "six", "seven", "eight", "nine", "zero")):
-        for m in SPELLED.finditer(text):
-            edits += [(*d.span(), DIGITS.get(d[0].lower(), "+")) for d in SPELLED_PART.finditer(text, *m.span())]
+    if any(word in lower for word in ("plus", *DIGITS)):
+        for m in MIXED.finditer(text):
+            edits += [(*d.span(), DIGITS[d[1].lower()] if d[1] else "" if d[2] else "." if d[3] else "+")
+                      for d in SPELLED_PART.finditer(text, *m.span())]
     clear, end = [], 0
     for edit in sorted(edits):
         if edit[0] >= end:

@@ -66,6 +66,16 @@ def test_spoken_addresses_are_whole():
         ("email", "jane dot doe@example.com", True), ("email", "doe@example.com", False)]
 
 
+def test_numbers_of_figures_and_words():
+    for kind, number in (("ip", "one nine two dot one six eight dot zero dot seven"), ("ip", "192.168.zero.7"),
+                         ("ip", "10 dot one dot one dot one"), ("phone", "+1 706 five five five 3138"),
+                         ("phone", "+one (seven zero six) 555-3138"), ("phone", "plus 1 706 555 313 eight"),
+                         ("card", "4111 1111 1111 one one one one"), ("card", "four one one one 1111 1111 1111")):
+        assert (kind, number, True) in shown(f"it is {number}, yes"), number
+    assert shown("4111 1111 1111 one one one two") == []  # fails the checksum
+    assert shown("+1 706 555 3138. One of us answers.") == [("phone", "+1 706 555 3138", False)]
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("", "look at the dot on the map", "one two three go", "meet at noon (at the rig) dot dot dot",
                  "version 1.2.3", "x" * 100000, "1" * 100000, "[.] a " * 2000):
