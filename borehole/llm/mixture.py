@@ -103,21 +103,23 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     The document at a source's cut keeps its first words.  ``docs`` has the
     columns ``doc_id, text, source, n_chars``; others are carried along.  Texts
     without words appear once if the mix takes their whole source, else never.
-    Rows that share a ``doc_id`` all appear as often as the one taken most.
+    Rows that share a ``doc_id`` all appear as often as the one taken most;
+    rows without one are told apart by text and source.
     """
-    plan = mix_plan(docs, **options)
+    identity = F.coalesce("doc_id", F.xxhash64("text", "source"))
+    plan = mix_plan(docs.withColumn("doc_id", identity), **options).withColumnRenamed("doc_id", "mix_id")
     whole = F.when(F.col("mix_size") > 0, F.floor(F.col("mix_taken") / F.col("mix_size"))).otherwise(
         (F.col("mix_target") >= F.col("mix_all")).cast("long"))
     words = F.col("mix_taken") - whole * F.col("mix_size")
     times = (whole + (words > 0).cast("long")).cast("int")
-    counts = plan.groupBy("doc_id").agg(
+    counts = plan.groupBy("mix_id").agg(
         F.max("size").alias("mix_size"), F.max("taken").alias("mix_taken"),
         F.max("target").alias("mix_target"), F.max("source_size").alias("mix_all"))
     pieces = F.split("text", AFTER_WORD)
     lead = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("int")  # then the first piece holds no word
     start = F.array_join(F.slice(pieces, F.lit(1), (words + lead).cast("int")), "")
     text = F.when((F.col("mix_copy") > whole) & (words > 0), start).otherwise(F.col("text"))
-    return (docs.join(counts, "doc_id").where(times > 0)
+    return (docs.withColumn("mix_id", identity).join(counts, "mix_id").where(times > 0)
             .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), times)))
             .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
