@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borehole.llm.common import table
+from borehole.llm.common import beside, table, unpacked
 from borehole.session import ship_package
 
 #: How the rank files split a text.
@@ -229,9 +229,13 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
 
 
 def tokenised(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with its ``text`` as token ``ids``, and whether decoding them gives the text back."""
+    """``docs`` with its ``text`` as token ``ids``, and ``round_trip``: whether decoding them gives the text back.
+
+    The two replace columns of these names.  A null text counts as an empty one, which has no ids.
+    """
     spark = docs.sparkSession
     ranks = load_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return (docs.withColumn("ids", encoder(spark, ranks)("text"))
-            .withColumn("round_trip", decoder(spark, ranks)("ids") == text).drop("text"))
+    text = F.coalesce(F.col("row")["text"].cast("binary"), F.lit(b""))
+    coded = beside(docs, encoder(spark, ranks)("text").alias("ids"))
+    return unpacked(coded, docs.drop("text", "ids", "round_trip"), ids=F.col("ids"),
+                    round_trip=decoder(spark, ranks)("ids") == text)

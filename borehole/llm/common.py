@@ -39,6 +39,17 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).alias(column)
 
 
+def beside(docs: DataFrame, *columns: Column) -> DataFrame:
+    """The rows of ``docs`` as one column ``row`` with ``columns`` beside it, so that names can't clash."""
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """Back to the columns of ``docs``, some of them ``changed``; new names come last."""
+    kept = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+    return rows.select(*kept, *(column.alias(name) for name, column in changed.items() if name not in docs.columns))
+
+
 def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``; it returns the columns of ``schema``."""
     ship_package(df.sparkSession)

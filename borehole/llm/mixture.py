@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from borehole.llm.common import WORD, stored, table
+from borehole.llm.common import WORD, beside, stored, table, unpacked
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -106,23 +106,22 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     Rows that share a ``doc_id`` all appear as often as the one taken most;
     rows without one are told apart by text and source.
     """
-    identity = F.coalesce("doc_id", F.xxhash64("text", "source"))
-    plan = mix_plan(docs.withColumn("doc_id", identity), **options).withColumnRenamed("doc_id", "mix_id")
-    whole = F.when(F.col("mix_size") > 0, F.floor(F.col("mix_taken") / F.col("mix_size"))).otherwise(
-        (F.col("mix_target") >= F.col("mix_all")).cast("long"))
-    words = F.col("mix_taken") - whole * F.col("mix_size")
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", "source"))
+    plan = mix_plan(docs.select(identity.alias("doc_id"), "text", "source"), **options)
+    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(
+        (F.col("target") >= F.col("source_size")).cast("long"))
+    words = F.col("taken") - whole * F.col("size")
     times = (whole + (words > 0).cast("long")).cast("int")
-    counts = plan.groupBy("mix_id").agg(
-        F.max("size").alias("mix_size"), F.max("taken").alias("mix_taken"),
-        F.max("target").alias("mix_target"), F.max("source_size").alias("mix_all"))
-    pieces = F.split("text", AFTER_WORD)
-    lead = F.col("text").rlike(r"^[\x20\x09-\x0D]").cast("int")  # then the first piece holds no word
+    counts = plan.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("size", "taken", "target", "source_size")))
+    source = F.col("row")["text"]
+    pieces = F.split(source, AFTER_WORD)
+    lead = source.rlike(r"^[\x20\x09-\x0D]").cast("int")  # then the first piece holds no word
     start = F.array_join(F.slice(pieces, F.lit(1), (words + lead).cast("int")), "")
-    text = F.when((F.col("mix_copy") > whole) & (words > 0), start).otherwise(F.col("text"))
-    return (docs.withColumn("mix_id", identity).join(counts, "mix_id").where(times > 0)
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), times)))
-            .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    text = F.when((F.col("copy") > whole) & (words > 0), start).otherwise(source)
+    mixed = (beside(docs, identity.alias("doc_id")).join(counts, "doc_id").where(times > 0)
+             .withColumn("copy", F.explode(F.sequence(F.lit(1), times))).withColumn("text", text))
+    length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return unpacked(mixed, docs, text=F.col("text"), **length)
 
 
 def mixture_plan(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borehole.llm.common import table
+from borehole.llm.common import beside, table, unpacked
 from borehole.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -42,9 +42,16 @@ ENDINGS = "com|org|net|edu|gov|info|biz|io|co|ai|app|dev|de|fr|es|it|nl|pl|ru|uk
 
 BRACKETED = re.compile(r"\s?[\[({<]\s?(?:(at|@)|(dot|point|\.))\s?[\])}>]\s?", re.I)
 SPOKEN_ADDRESS = re.compile(
-    rf"(?<=[a-z0-9_])(\s+at\s+|\s*@\s*)([a-z0-9-]+)((?:(?:\s+dot\s+|\.)[a-z0-9-]+)*?)(?:\s+dot\s+|\.)(?:{ENDINGS})\b", re.I)
+    rf"(?<=[a-z0-9_])(\s+at\s+|\s*@\s*)([a-z0-9-]++)((?:(?:\s+dot\s+|\.)[a-z0-9-]++)*?)(?:\s+dot\s+|\.)({ENDINGS})\b", re.I)
 SPOKEN_AT = re.compile(r"\sat\s", re.I)
-SPOKEN_DOT = re.compile(r"\s+dot\s+", re.I)
+SPOKEN_DOT = re.compile(r"(?<!\s)\s+dot\s+", re.I)
+#: Words before "dot" that show a phrase such as "the dot com bubble" and not a host.
+NO_HOST = frozenset("a an the this that these those our your his her its my their any some every each no one".split())
+#: What announces an address, up to three words before its name.
+CUE = re.compile(r"\b(?:e-?mails?|mails?|mailto|write to|contact|address|reach|ping)\b\W+(?:\w+\W+){0,3}$", re.I)
+#: Characters before a name in which the announcement is looked for, and of a name that are looked at.
+CUE_WITHIN, NAME_WITHIN = 60, 64
+NAME = re.compile(r"(\s+dot\s+)?([a-z0-9._%+-]+)$", re.I)
 DIGIT_DOT = re.compile(r"(?<=[0-9])\s?(?:dot|point)\s?(?=[0-9])", re.I)
 #: Numbers of figures and spelled digits, with what people put between them.
 MIXED = re.compile(rf"(?:\bplus\s+)?(?:(?<![0-9])[0-9]++|\b(?:{DIGIT})\b)"
@@ -105,6 +112,23 @@ def _local_dots(text: str, ats: set[int]) -> Iterator[tuple[int, int, str]]:
                 start = dots[start]
 
 
+def _is_address(text: str, m: re.Match) -> bool:
+    """Whether a find of ``SPOKEN_ADDRESS`` is meant as an address and not just a phrase with "at".
+
+    "The book is available at example.com" names a site.  An address has
+    its dot spoken, a dot, digit or the like in its name, or is announced.
+    """
+    if m[2].lower() in NO_HOST or m[4].istitle() and text[m.start(4) - 1] == ".":  # "at home.It was nice"
+        return False
+    if SPOKEN_DOT.search(text, m.end(2), m.end()):
+        return True
+    name = NAME.search(text[max(0, m.start() - NAME_WITHIN):m.start()])
+    if name is None:
+        return False
+    before = m.start() - len(name[0])
+    return bool(name[1] or re.search("[0-9._%+-]", name[2]) or CUE.search(text[max(0, before - CUE_WITHIN):before]))
+
+
 def _edits(text: str) -> list[tuple[int, int, str]]:
     """What the transducers rewrite: ``(start, end, replacement)``."""
     edits = []
@@ -115,6 +139,8 @@ def _edits(text: str) -> list[tuple[int, int, str]]:
         edits += [(*m.span(), ".") for m in DIGIT_DOT.finditer(text)]
     if "@" in text or SPOKEN_AT.search(text):
         for m in SPOKEN_ADDRESS.finditer(text):
+            if not _is_address(text, m):
+                continue
             if m[1] != "@":
                 edits.append((*m.span(1), "@"))
             edits += [(*d.span(), ".") for d in SPOKEN_DOT.finditer(text, m.end(1), m.end())]
@@ -196,23 +222,22 @@ def find_personal_data(spark: SparkSession, text: str | Column = "text") -> Colu
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in ``text`` replaced by its kind in brackets.
 
-    ``n_chars`` follows the new text.  Null texts stay null; where finds of two
+    ``n_chars`` follows the new text, other columns stay as they are.  Null texts stay null; where finds of two
     kinds overlap, the one that starts first names the whole stretch.
     """
-    found = docs.withColumn("pii_spans", F.array_sort(F.transform(
-        find_personal_data(docs.sparkSession), lambda s: F.struct(s.start, s.end, s.kind))))
+    spans = F.array_sort(F.transform(find_personal_data(docs.sparkSession), lambda s: F.struct(s.start, s.end, s.kind)))
+    found, source = beside(docs, spans.alias("spans")), F.col("row")["text"]
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def step(state: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
+        between = F.substring(source, state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
         tag = F.when(span.start >= state.at, F.concat(between, F.lit("["), F.upper(span.kind), F.lit("]"))).otherwise("")
         return F.struct(F.concat(state.out, tag).alias("out"), F.greatest(state.at, span.end).alias("at"))
 
-    text = F.aggregate("pii_spans", start, step, lambda s: F.concat(s.out, F.substring(
-        F.col("text"), s.at + 1, F.length("text"))))
-    clean = F.when(F.size("pii_spans") > 0, text).otherwise(F.col("text"))
-    return (found.withColumn("text", clean).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    text = F.aggregate("spans", start, step, lambda s: F.concat(s.out, F.substring(source, s.at + 1, F.length(source))))
+    clean = found.withColumn("clean", F.when(F.size("spans") > 0, text).otherwise(source))
+    length = {"n_chars": F.length("clean").cast("long")} if "n_chars" in docs.columns else {}
+    return unpacked(clean, docs, text=F.col("clean"), **length)
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:

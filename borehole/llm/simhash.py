@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borehole.llm.common import by_batch, stored, table, text_bytes
+from borehole.llm.common import beside, by_batch, stored, table, text_bytes, unpacked
 from borehole.llm.components import connected_components
 from borehole.session import ship_package
 
@@ -232,9 +232,10 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` leave one; rows without one all stay.
+    Rows that share a ``doc_id`` leave one; rows without one all stay, and so
+    do all columns.  An empty table stays empty.
     """
     others = near_duplicates(docs, words, max_bits).where("doc_id > component_id").select("doc_id").distinct()
     unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(others, "doc_id", "left_anti").withColumn("unnamed_row", unnamed)
-            .dropDuplicates(["doc_id", "unnamed_row"]).select(docs.columns))
+    rows = beside(docs, F.col("doc_id"), unnamed.alias("unnamed"))
+    return unpacked(rows.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "unnamed"]), docs)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from borehole.llm.common import stored, table
+from borehole.llm.common import beside, stored, table, unpacked
 from borehole.llm.labelled import labelled_sample
 from borehole.session import ship_package
 
@@ -157,17 +157,23 @@ def graded(sample: DataFrame, ratios: dict[int, float], grades: int = GRADES) ->
 def severity(docs: DataFrame, model: Severity) -> DataFrame:
     """``docs`` with ``expected_severity`` and ``toxic``, true where a grade above 0 is the likelier.
 
-    Null and empty texts, which hold no words, get the severity of a text without any sign of toxicity.
+    The two replace columns of these names.  Null and empty texts, which hold no words, get the severity of a text
+    without any sign of toxicity.
     """
-    above = [1 / (1 + F.exp(F.lit(t) - F.col("toxic_strength"))) for t in model.thresholds]
-    return (docs.withColumn("toxic_strength", _strength(docs.sparkSession, model, "text"))
-            .withColumn("expected_severity", sum(above[1:], above[0])).withColumn("toxic", above[0] > 0.5)
-            .drop("toxic_strength"))
+    above = [1 / (1 + F.exp(F.lit(t) - F.col("strength"))) for t in model.thresholds]
+    rows = beside(docs, _strength(docs.sparkSession, model, "text").alias("strength"))
+    return unpacked(rows, docs.drop("expected_severity", "toxic"), expected_severity=sum(above[1:], above[0]),
+                    toxic=above[0] > 0.5)
 
 
 def learn_severity(docs: DataFrame, labels: DataFrame) -> Severity:
-    """A model from the ``toxic`` labels (0 or 1) of a bounded sample of ``docs``."""
+    """A model from the ``toxic`` labels (0 or 1) of a bounded sample of ``docs``.
+
+    Without labelled documents of both kinds there is nothing to learn from; the model then finds no text toxic.
+    """
     sample = stored(labelled_sample(docs, labels, "toxic").repartition(PARTS, "doc_id"), "toxicity")
+    if sample.select((F.col("label") > 0).alias("toxic")).distinct().count() < 2:
+        return Severity({}, (float("inf"),) * GRADES)
     ratios = telling_features(sample)
     return fit_severity(graded(sample, ratios), ratios)
 

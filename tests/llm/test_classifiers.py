@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from borehole.llm import quality, toxicity
@@ -33,8 +32,9 @@ def test_quality_ranks_unseen_texts(spark):
     got = df.select("label", quality.quality_score(spark, ranking).alias("score")).collect()
     assert all(0 <= r.score <= 1 for r in got)
     assert sum((r.score >= quality.KEEP) == r.label for r in got) >= 0.97 * len(got)
-    with pytest.raises(ValueError, match="both labels"):
-        quality.fit_ranking(df.where("label = 0"))
+    for one_sided in (df.where("label = 0"), df.limit(0)):
+        silent = quality.fit_ranking(one_sided)
+        assert silent.score(b"some words") >= quality.KEEP and silent.score(b" ") == 0
 
 
 def test_severity_grows_with_grades(spark):
@@ -65,3 +65,34 @@ def test_yes_or_no_labels_become_grades(spark):
     assert {r.label for r in got} >= {0, 1, 3}
     empty = toxicity.labelled_sample(sample.limit(0), sample.select("doc_id", F.col("label").alias("toxic")), "toxic")
     assert empty.count() == 0
+
+
+def test_severity_without_both_labels(spark):
+    docs = spark.createDataFrame([(1, "a blorp"), (2, None)], "doc_id long, text string")
+    for labels in ([], [(1, 1)], [(1, 0), (2, 0)]):
+        model = toxicity.learn_severity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert [(r.expected_severity, r.toxic) for r in toxicity.severity(docs, model).collect()] == [(0, False)] * 2
+    clash = docs.selectExpr("*", "'a' as strength", "'b' as `row`", "'c' as toxic")
+    got = toxicity.severity(clash, model)
+    assert got.columns == ["doc_id", "text", "strength", "row", "expected_severity", "toxic"]
+    assert {(r.strength, r.row, r.toxic) for r in got.collect()} == {("a", "b", False)}
+
+
+def test_severity_grows_with_planted_doses(spark, root):
+    """Clean stored documents get more and more words of toxic ones."""
+    docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.learn_severity(docs, labels)
+    known = docs.join(labels, "doc_id").where("text is not null").orderBy("doc_id").select("text", "toxic").collect()
+    ratios = toxicity.WordWeights(model.weights)
+    worst = sorted({w for r in known if r.toxic for w in r.text.split()}, key=lambda w: -ratios[w])[:40]
+    clean = [r.text.split()[:200] for r in known if not r.toxic and len(r.text.split()) >= 40][:60]
+    rng, rows = random.Random(7), []
+    for words in clean:
+        for dose in range(5):
+            mixed = list(words)
+            for i in rng.sample(range(len(words)), dose * len(words) // 40):
+                mixed[i] = rng.choice(worst)
+            rows.append((dose, " ".join(mixed)))
+    got = toxicity.severity(spark.createDataFrame(rows, "dose int, text string"), model)
+    means = [r[1] for r in got.groupBy("dose").agg(F.avg("expected_severity")).orderBy("dose").collect()]
+    assert means == sorted(means) and means[0] < 0.3 and means[-1] > means[0] + 1, means

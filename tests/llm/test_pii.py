@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from collections import Counter
+from hashlib import sha256
 
 from borehole.llm import pii
 
@@ -78,10 +81,18 @@ def test_numbers_of_figures_and_words():
 
 def test_ordinary_prose_is_left_alone():
     for text in ("", "look at the dot on the map", "one two three go", "meet at noon (at the rig) dot dot dot",
-                 "version 1.2.3", "x" * 100000, "1" * 100000, "[.] a " * 2000):
+                 "version 1.2.3", "look at the dot com bubble", "Follow us @ example.com", "see it at this dot com",
+                 "The book is available at example.com. We stayed at home.It was nice.", "x" * 100000, "1" * 100000, "[.] a " * 2000):
         assert shown(text) == []
 
 
+def test_search_is_linear():
+    started = time.perf_counter()
+    for unit in (" ", "x at ", "a dot ", "@ ", "one  ", "a@b.", "a at b dot ", "( "):
+        assert pii.personal_data("see " + unit * (1_000_000 // len(unit))) is not None
+    assert time.perf_counter() - started < 16  # a search that looks back over each blank takes hours
+
+
 def test_redaction_and_odd_rows(spark):
     rows = [(1, "Mail a@b.com or +1 (706) 555-3138.", None), (2, None, 0), (3, "", 0), (4, "дата 10.0.0.1", 1),
             (4, "дата 10.0.0.1", 1), (5, "none", 4), (6, "to jаne@mail.exаmple.com.", 0)]
@@ -90,3 +101,16 @@ def test_redaction_and_odd_rows(spark):
     assert got == [(1, "Mail [EMAIL] or [PHONE].", 24), (2, None, None), (3, "", 0), (4, "дата [IP]", 9),
                    (4, "дата [IP]", 9), (5, "none", 4), (6, "to [EMAIL].", 11)]
     assert pii.redact(docs.limit(0)).count() == 0
+    named = docs.where("doc_id = 1").selectExpr("'x' as spans", "'y' as `row`", "text", "'z' as pii_spans")
+    assert [tuple(r) for r in pii.redact(named).collect()] == [("x", "y", "Mail [EMAIL] or [PHONE].", "z")]
+
+
+def test_digests_of_stored_documents(spark, root):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    for r in pii.personal_data_spans(spark, root).collect():
+        found = [(pii.KINDS[k], s, e) for k, s, e in sorted(by_pattern(texts[r.doc_id]))]
+        listed = ",".join(f"{k}:{s}:{e}" for k, s, e in found)
+        assert r.base_sha256 == sha256(listed.encode()).hexdigest()
+        assert {*listed.split(",")} - {""} <= {*r.spans.split(",")}
+        counts = Counter(part.split(":")[0] for part in r.spans.split(",") if part)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(counts[k] for k in pii.KINDS)
