@@ -255,6 +255,10 @@ def period_usage(spark: SparkSession, root: str) -> DataFrame:
     return ses.period_usage(_t(spark, root).user_log, REPORT_PERIODS)
 
 
+def session_events_without_token(spark: SparkSession, root: str) -> DataFrame:
+    return ses.events_without_token(_t(spark, root).user_log)
+
+
 def total_usage(spark: SparkSession, root: str) -> DataFrame:
     return ses.total_usage(_t(spark, root).user_log)
 

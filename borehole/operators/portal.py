@@ -50,8 +50,7 @@ def usage_report(log: DataFrame, users: DataFrame, groups: DataFrame) -> DataFra
     The month list is calendar-bounded, so it is gathered into one array by a
     scalar subquery and exploded per user instead of cross-joining tables.
     """
-    sessions = S.sessions_from(S.replay(log))
-    monthly = materialize(S.monthly_from_sessions(sessions))
+    monthly = materialize(S.monthly_usage(log))
     months = monthly.agg(F.sort_array(F.collect_set("month"))).scalar()
     seen = (S.usable_events(log).filter(F.col("user_id") > 0)
             .select("user_id").distinct())
@@ -89,8 +88,7 @@ def usage_matrix(report: DataFrame, measure: str = "login") -> DataFrame:
 
 def usage_by_group(log: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
     """Monthly login and camera seconds summed per user group."""
-    sessions = S.sessions_from(S.replay(log))
-    monthly = S.monthly_from_sessions(sessions)
+    monthly = S.monthly_usage(log)
     g = groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name"))
     ug = users.select(F.col("id").alias("user_id"), "group_id").join(g, "group_id", "left")
     out = monthly.join(ug, "user_id", "left")

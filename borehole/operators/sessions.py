@@ -2,17 +2,8 @@
 
 The log holds one row per portal event: logins, logouts, timeouts, killed
 sessions, server restarts (``Stop`` from user -1) and user actions such as
-opening or closing a camera form.  Sessions end on events, not on gaps, and a
-user's blocked-token list makes every transition depend on earlier outcomes,
-so the state machine runs as a Python table function over the log
-partitioned by user and ordered by (second, seq).  Spark sorts each user's
-rows and streams them through the function; only the per-user state (tokens
-and open timers) is held in memory, never a user's whole history.
-
-A server restart has no user key.  Rather than fanning every restart out to
-every user, each user event looks up the first restart after it (an as-of
-lookup bucketed by day), and only those restarts are delivered to the user:
-at most one per user event.
+opening or closing a camera form.  ``operators.replay`` finds the sessions in
+it; here are the tables made from them.
 """
 
 from __future__ import annotations
@@ -21,20 +12,19 @@ import math
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
 
 from borehole.functions import columns as C
-from borehole.session import ship_package
+from borehole.operators import replay as R
+from borehole.operators.replay import ACTION, KILLED, LOGIN, LOGOUT, SERVER_USER, STOP, TIMEOUT
+from borehole.session import materialize
 
-# Event ids of the portal log and their names.
-LOGIN, LOGOUT, TIMEOUT, KILLED, STOP, ACTION = 1, 2, 3, 4, 7, 8
+# Names of the event ids of the portal log.
 EVENT_NAMES = {1: "Login", 2: "Logout", 3: "Session timeout", 4: "Session killed",
                7: "Stop", 8: "User action"}
 # Event ids the usage jobs ignore.
 NOISE_EVENTS = (5, 6, 9)
-SERVER_USER = -1
 
 
 def event_name(event_id: str | Column) -> Column:
@@ -86,265 +76,77 @@ def usable_events(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
     return parse_payload(kept).withColumn("t", C.floor_div(F.col("date"), 1000))
 
 
-def _next_stop(events: DataFrame, stops: DataFrame) -> DataFrame:
-    """For each user event (user_id, t, seq), the first restart after it.
+def replayed_log(log: DataFrame, noise=NOISE_EVENTS) -> tuple[DataFrame, DataFrame]:
+    """The usable events of users in their segments, and the sessions found in them (see ``operators.replay``)."""
+    events = usable_events(log, noise).select("user_id", "seq", "t", "event_id", "token", "action", "form")
+    events = materialize(R.in_segments(events))
+    return events, R.replay_sessions(events)
 
-    Events and restarts are laid in one (t, seq) order, split into hour
-    buckets.  Inside a bucket a running minimum over the rows after each
-    event (taken in reverse order, so the frame only grows) finds the next
-    restart; past the bucket's end, the first restart of the later buckets
-    comes from the small table of buckets.  No event is paired with more than
-    its own answer, however many restarts a bucket holds.
-    """
-    key = F.struct(F.col("t").alias("t"), F.col("seq").alias("seq"))
-    hour = C.floor_div(F.col("t"), 3600)
-    ev = events.select("user_id", "t", "seq", F.lit(None).cast(
-        "struct<t:bigint,seq:bigint>").alias("stop"))
-    st = stops.select(F.lit(None).cast("bigint").alias("user_id"), "t", "seq",
-                      key.alias("stop"))
-    rows = ev.unionByName(st).withColumn("_h", hour)
-    per_hour = rows.groupBy("_h").agg(F.min("stop").alias("_first"))
-    later = Window.orderBy(F.col("_h").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_hour.select("_h", F.min("_first").over(later).alias("_later"))
-    after = (Window.partitionBy("_h").orderBy(F.col("t").desc(), F.col("seq").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    within = rows.withColumn("_next", F.min("stop").over(after))
-    out = within.filter(F.col("user_id").isNotNull()).join(carry, "_h", "inner")
-    return out.select("user_id", "t", "seq", F.least("_next", "_later").alias("next_stop"))
-
-
-REPLAY_INPUT = ["user_id", "seq", "t", "event_id", "token", "action", "form", "stop", "final_t"]
-
-
-def replay_input(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
-    """User events plus, per user, the restarts that follow one of its events."""
-    f = usable_events(log, noise)
-    is_stop = (F.col("event_id") == STOP) & (F.col("user_id") == SERVER_USER)
-    stops = f.filter(is_stop).select("t", "seq")
-    users = f.filter(F.col("user_id") > 0).withColumn("stop", F.lit(False))
-    nxt = _next_stop(users, stops).filter(F.col("next_stop").isNotNull())
-    stop_rows = (nxt.select("user_id", F.col("next_stop.t").alias("t"),
-                            F.col("next_stop.seq").alias("seq")).distinct()
-                 .select("user_id", "seq", "t", F.lit(STOP).alias("event_id"),
-                         F.lit(None).cast("string").alias("token"),
-                         F.lit(None).cast("string").alias("action"),
-                         F.lit(None).cast("string").alias("form"),
-                         F.lit(True).alias("stop")))
-    rows = users.select(*REPLAY_INPUT[:-1]).unionByName(stop_rows)
-    final_t = f.agg(F.max("t")).scalar()
-    return rows.withColumn("final_t", final_t)
-
-
-REPLAY_SCHEMA = (
-    "row_kind string, user_id bigint, token string, seq bigint, t bigint, "
-    "start bigint, last bigint, login_s bigint, video_s bigint, event string, "
-    "active_token string, action string, form string, late boolean, camera boolean, "
-    "stop_t bigint")
-
-
-class SessionMachine:
-    """One user's portal sessions, advanced event by event in (second, seq) order.
-
-    Methods return the rows they emit: 'collision' (a close that matches no
-    active session), 'action' (a user action applied to a session) and
-    'interval' (banked camera time); ``finish`` adds one 'session' row per
-    opened token.  The state round-trips through ``to_dict``/``from_dict``
-    so a streaming job can keep it between micro-batches.
-    """
 
-    def __init__(self, user):
-        self.user = user
-        self.active = None
-        self.blocked = set()
-        # token -> [start, last, login_s, video_s, timer_start or None, opened]
-        self.sessions = {}
-        # banked intervals of tokens not opened yet: token -> [(start, stop), ...]
-        self.pending = {}
-        self.last_t = None
-
-    def _row(self, kind, token, **kw):
-        return (kind, self.user, token, kw.get("seq"), kw.get("t"), kw.get("start"),
-                kw.get("last"), kw.get("login_s"), kw.get("video_s"), kw.get("event"),
-                kw.get("active_token"), kw.get("action"), kw.get("form"), kw.get("late"),
-                kw.get("camera"), kw.get("stop_t"))
-
-    def _bank(self, token, s, t, out):
-        if s[4] is None:
-            return
-        s[3] += t - s[4]
-        if s[5]:
-            out.append(self._row("interval", token, start=s[4], stop_t=t, video_s=t - s[4]))
-        else:
-            self.pending.setdefault(token, []).append((s[4], t))
-        s[4] = None
-
-    def _close(self, token, t, out):
-        s = self.sessions[token]
-        self._bank(token, s, t, out)
-        s[1] = t
-        s[2] += t - s[0]
-        self.active = None
-
-    def _open(self, token, t, out):
-        s = self.sessions.get(token)
-        if s is None:
-            s = self.sessions[token] = [0, 0, 0, 0, None, False]
-        s[0] = t
-        s[1] = t
-        s[5] = True
-        self.active = token
-        for start, stop in self.pending.pop(token, []):
-            out.append(self._row("interval", token, start=start, stop_t=stop,
-                                 video_s=stop - start))
-
-    def stop(self, t):
-        """A server restart: close the active session."""
-        out = []
-        if self.active is not None:
-            self._close(self.active, t, out)
-        return out
-
-    def apply(self, t, seq, ev, token, action=None, form=None):
-        """Apply one user event; returns the emitted rows.
-
-        Session events without a token (null payload) cannot name a session
-        and are ignored; the quarantine job lists them.
-        """
-        out = []
-        self.last_t = t
-        if token is None and ev in (LOGIN, LOGOUT, TIMEOUT, KILLED, ACTION):
-            return out
-        if ev == LOGIN:
-            if self.active is not None:
-                self._close(self.active, t, out)
-                self._open(token, t, out)
-            elif token not in self.blocked:
-                self._open(token, t, out)
-        elif ev in (LOGOUT, TIMEOUT, KILLED):
-            if self.active is not None:
-                if token == self.active:
-                    self._close(token, t, out)
-                else:
-                    self.blocked.add(token)
-                    if token not in self.sessions:
-                        self.sessions[token] = [0, 0, 0, 0, None, False]
-                    out.append(self._row("collision", token, seq=seq, t=t,
-                                         event=EVENT_NAMES[ev], active_token=self.active))
-            elif ev != KILLED:
-                self.blocked.add(token)
-                out.append(self._row("collision", token, seq=seq, t=t,
-                                     event=EVENT_NAMES[ev], active_token=None))
-        elif ev == ACTION and self.active is not None and token in self.sessions:
-            s = self.sessions[token]
-            form = form or ""
-            camera = form == "" or form.startswith("Camera")
-            if camera:
-                if action == "fopen":
-                    self._bank(token, s, t, out)
-                    s[4] = t
-                elif action == "fclose":
-                    self._bank(token, s, t, out)
-            s[1] = t
-            out.append(self._row("action", token, seq=seq, t=t, action=action, form=form,
-                                 late=token != self.active, camera=camera))
-        return out
-
-    def session_rows(self):
-        return [self._row("session", token, start=s[0], last=s[1], login_s=s[2], video_s=s[3])
-                for token, s in self.sessions.items() if s[5]]
-
-    def finish(self, final_t):
-        """Close the active session at the end of the log; returns all remaining rows."""
-        out = []
-        if self.active is not None and final_t is not None:
-            self._close(self.active, final_t, out)
-        return out + self.session_rows()
-
-    def idle(self):
-        return self.active is None
-
-    def to_dict(self):
-        """JSON-ready state; tokens may be null, so maps are kept as pair lists."""
-        return {"user": self.user, "active": self.active,
-                "blocked": sorted(self.blocked, key=lambda x: (x is None, x or "")),
-                "sessions": [[k, v] for k, v in self.sessions.items()],
-                "pending": [[k, [list(x) for x in v]] for k, v in self.pending.items()],
-                "last_t": self.last_t}
-
-    @classmethod
-    def from_dict(cls, d):
-        m = cls(d["user"])
-        m.active = d["active"]
-        m.blocked = set(d["blocked"])
-        m.sessions = {k: list(v) for k, v in d["sessions"]}
-        m.pending = {k: [tuple(x) for x in v] for k, v in d["pending"]}
-        m.last_t = d["last_t"]
-        return m
-
-
-@udtf(returnType=REPLAY_SCHEMA)
-class SessionReplay:
-    """The session machine over one user's events, delivered in (second, seq) order."""
-
-    def __init__(self):
-        self.machine = None
-        self.final = None
-
-    def eval(self, row):
-        if self.machine is None:
-            self.machine = SessionMachine(row["user_id"])
-        self.final = row["final_t"]
-        if row["stop"]:
-            yield from self.machine.stop(row["t"])
-        else:
-            yield from self.machine.apply(row["t"], row["seq"], row["event_id"], row["token"],
-                                          row["action"], row["form"])
-
-    def terminate(self):
-        if self.machine is not None:
-            yield from self.machine.finish(self.final)
-
-
-def replay(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
-    """Run the session state machine over the whole log; all row kinds."""
-    ship_package(log.sparkSession)
-    rows = replay_input(log, noise)
-    return SessionReplay(rows.asTable().partitionBy("user_id").orderBy("t", "seq"))
+def token_timeline(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
+    """What happens to each session token of each user."""
+    return R.timeline(*replayed_log(log, noise))
 
 
 def _ts(c: str) -> Column:
     return C.epoch_seconds_to_ts(F.col(c))
 
 
-def sessions_from(replayed: DataFrame) -> DataFrame:
-    return replayed.filter(F.col("row_kind") == "session").select(
-        "user_id", "token", _ts("start").alias("start"), _ts("last").alias("last"),
-        "login_s", "video_s", F.col("start").alias("start_s"), F.col("last").alias("last_s"))
+def portal_sessions(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
+    """``user_sessions`` with the seconds ``start_s`` and ``last_s`` beside the timestamps."""
+    kind, seconds = F.col("kind"), F.col("stop_t") - F.col("start_t")
+    found = token_timeline(log, noise).where("opened").groupBy("user_id", "token").agg(
+        F.max(F.when(kind == "open", F.col("t"))).alias("start_s"), F.max("t").alias("last_s"),
+        F.coalesce(F.sum(F.when(kind == "close", seconds)), F.lit(0)).alias("login_s"),
+        F.coalesce(F.sum(F.when(kind == "action", seconds)), F.lit(0)).alias("video_s"))
+    return found.select("user_id", "token", _ts("start_s").alias("start"), _ts("last_s").alias("last"),
+                        "login_s", "video_s", "start_s", "last_s")
 
 
 def user_sessions(log: DataFrame) -> DataFrame:
     """Per user and opened token: latest start, last activity, login and camera seconds."""
-    return sessions_from(replay(log)).drop("start_s", "last_s")
+    return portal_sessions(log).drop("start_s", "last_s")
 
 
 def session_collisions(log: DataFrame) -> DataFrame:
     """Close events that matched no active session, with the token they block."""
-    return replay(log).filter(F.col("row_kind") == "collision").select(
-        "seq", "user_id", _ts("t").alias("date"), F.col("event").alias("kind"), "token",
-        "active_token")
+    _, found = replayed_log(log)
+    return found.where("event_id is not null").select(
+        "seq", "user_id", _ts("t").alias("date"), event_name("event_id").alias("kind"), "token", "active_token")
 
 
 def routed_actions(log: DataFrame) -> DataFrame:
     """User actions the replay applies, with the session credited."""
-    return replay(log).filter(F.col("row_kind") == "action").select(
+    return token_timeline(log).where("kind = 'action'").select(
         "seq", "user_id", _ts("t").alias("date"), "token", "action", "form", "late", "camera")
 
 
 def video_intervals(log: DataFrame) -> DataFrame:
     """Banked camera-timer intervals of opened tokens."""
-    return replay(log).filter(F.col("row_kind") == "interval").select(
-        "user_id", "token", _ts("start").alias("start"), _ts("stop_t").alias("stop"),
-        F.col("video_s").alias("seconds"))
+    return token_timeline(log).where("kind = 'action' and opened and stop_t is not null").select(
+        "user_id", "token", _ts("start_t").alias("start"), _ts("stop_t").alias("stop"),
+        (F.col("stop_t") - F.col("start_t")).alias("seconds"))
+
+
+def events_without_token(log: DataFrame) -> DataFrame:
+    """Session events whose payload is null, and what each does.
+
+    A login ends any session and starts one without a token, which a logout or
+    timeout without a token ends again.  All others change nothing.
+    """
+    events, found = replayed_log(log)
+    unnamed = events.where(F.col("event_id").isin(LOGIN, LOGOUT, TIMEOUT, KILLED, ACTION) & F.col("token").isNull())
+    closed = F.col("event_id").isin(LOGOUT, TIMEOUT) & F.col("logged_in") & F.col("active_token").isNull()
+    # a login may begin a segment; the session that it ends is then in the one before
+    ended = found.where("event_id is null").select(
+        "user_id", F.col("stop_t").alias("t"), F.col("stop_seq").alias("seq"), F.lit(True).alias("ended"),
+        F.col("token").alias("ended_token"))
+    states = R.in_force(unnamed, found).join(ended, ["user_id", "t", "seq"], "left")
+    return states.select(
+        "seq", "user_id", _ts("t").alias("date"), event_name("event_id").alias("kind"),
+        (F.col("logged_in") | F.col("ended").isNotNull()).alias("logged_in"),
+        F.coalesce("active_token", "ended_token").alias("active_token"),
+        F.when(F.col("event_id") == LOGIN, "opened").when(closed, "closed").otherwise("none").alias("effect"))
 
 
 def session_month(start_s: str | Column, last_s: str | Column) -> Column:
@@ -362,12 +164,12 @@ def monthly_from_sessions(sessions: DataFrame) -> DataFrame:
 
 def monthly_usage(log: DataFrame) -> DataFrame:
     """Login and camera seconds per user and month of each session's midpoint."""
-    return monthly_from_sessions(sessions_from(replay(log)))
+    return monthly_from_sessions(portal_sessions(log))
 
 
 def total_usage(log: DataFrame) -> DataFrame:
     """Per user: login and camera seconds over the whole log, also as text."""
-    s = sessions_from(replay(log))
+    s = portal_sessions(log)
     g = s.groupBy("user_id").agg(F.sum("login_s").alias("login_s"),
                                  F.sum("video_s").alias("video_s"))
     return g.select("user_id", "login_s", "video_s",
@@ -393,14 +195,14 @@ def period_usage(log: DataFrame, periods: list[tuple[int | float | str, int | fl
 
     Each period is replayed from its own part of the log, bounds included: what
     came before is unknown, and open sessions end with the period's last event.
-    Users without a session in a period count 0 there.
+    Users without a session in a period count 0 there; those with noise events only are left out.
     """
     parts = []
     for number, (start, stop) in enumerate(((epoch_seconds(a), epoch_seconds(b)) for a, b in periods), 1):
         part = log.where(F.col("date").between(start * 1000, stop * 1000))
         used = user_sessions(part).groupBy("user_id").agg(
             F.count("*").alias("sessions"), F.sum("login_s").alias("login_s"), F.sum("video_s").alias("video_s"))
-        seen = part.where("user_id > 0").select("user_id").distinct()
+        seen = usable_events(part).where("user_id > 0").select("user_id").distinct()
         parts.append(seen.join(used, "user_id", "left").select(
             F.lit(number).alias("period"), C.epoch_seconds_to_ts(F.lit(start)).alias("start"),
             C.epoch_seconds_to_ts(F.lit(stop)).alias("stop"), "user_id",

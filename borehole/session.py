@@ -39,14 +39,15 @@ def job_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and continue from the stored copy.
+    """Write ``df`` once under the work root and continue from the stored copy.
 
     Used where one expensive result (such as the session replay) feeds
     several parts of a job; it also cuts the lineage, so a lost executor
     does not force the replay to run again.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = job_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()

@@ -11,12 +11,13 @@ highest date already read is dropped.  Each micro-batch:
    through the same session machine as the batch job (``applyInPandas`` keyed
    by user; a user's group holds its buffered and new rows only);
 4. writes updated session rows, updated monthly rows per user, and the new
-   state; users idle beyond the lateness leave the state, their sessions
-   moving to a retired table.
+   state; once a user is idle beyond the lateness, the totals move to a
+   retired table and only the names of tokens stay in the state.
 
 All tables are written per batch id with overwrite and the batch's meta row
 last, so a batch replayed after a restart replaces its own output.  When the
-input ends, ``flush`` closes open sessions at the greatest time read.
+input ends, ``flush`` closes open sessions at the greatest time read, in its
+result only: more input may follow later.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 
 from borehole.functions import columns as C
 from borehole.functions.ordering import with_prior_max
+from borehole.operators import replay as R
 from borehole.operators import sessions as S
 from borehole.session import ship_package
 from borehole.streaming.common import exists, read_all, run_until_caught_up, write_batch
@@ -54,6 +56,77 @@ MONTHLY = T.StructType([
     T.StructField("sessions", T.LongType())])
 
 
+class SessionMachine:
+    """One user's sessions with their totals, advanced event by event in (second, seq) order.
+
+    The rules are those of ``operators.replay``; the state round-trips through
+    ``to_dict`` and ``from_dict`` between micro-batches.
+    """
+
+    def __init__(self, user):
+        self.user = user
+        self.session = R.Session()
+        # token -> [start, last, login_s, video_s, start of a running timer or None, opened]
+        self.tokens = {}
+        self.last_t = None
+
+    def _bank(self, token, t):
+        s = self.tokens[token]
+        if s[4] is not None:
+            s[3] += t - s[4]
+            s[4] = None
+
+    def _ended(self, found):
+        if found is not None and len(found) == 3 and found[0] is not None:
+            token, (since, _), (until, _) = found
+            self._bank(token, until)
+            self.tokens[token][1] = until
+            self.tokens[token][2] += until - since
+
+    def stop(self, t, seq=R.LAST_SEQ):
+        """A server restart, or the end of the log."""
+        self._ended(self.session.close((t, seq)))
+
+    def apply(self, t, seq, event, token, action=None, form=None):
+        self.last_t = t
+        if event in R.SESSION_EVENTS:
+            found = self.session.apply(event, token, (t, seq))
+            if found is not None and len(found) == 4 and found[3]:
+                self.tokens.setdefault(token, [0, 0, 0, 0, None, False])
+            self._ended(found)
+            if self.session.since == (t, seq) and token is not None:
+                s = self.tokens.setdefault(token, [0, 0, 0, 0, None, False])
+                s[0], s[1], s[5] = t, t, True
+        elif event == R.ACTION and self.session.since is not None and token in self.tokens:
+            if not form or form.startswith("Camera"):
+                if action in ("fopen", "fclose"):
+                    self._bank(token, t)
+                if action == "fopen":
+                    self.tokens[token][4] = t
+            self.tokens[token][1] = t
+
+    def rows(self):
+        """``token, start, last, login_s, video_s`` of every opened token."""
+        return [(token, *s[:4]) for token, s in self.tokens.items() if s[5]]
+
+    def settle(self):
+        """Forget the totals once they are stored; what blocks or names a token stays."""
+        for s in self.tokens.values():
+            s[2] = s[3] = 0
+
+    def to_dict(self):
+        return {"since": self.session.since, "token": self.session.token, "blocked": sorted(self.session.blocked),
+                "tokens": self.tokens, "last_t": self.last_t}
+
+    @classmethod
+    def from_dict(cls, user, d):
+        m = cls(user)
+        m.session.since = d["since"] and tuple(d["since"])
+        m.session.token, m.session.blocked = d["token"], set(d["blocked"])
+        m.tokens, m.last_t = d["tokens"], d["last_t"]
+        return m
+
+
 def _latest_meta(spark: SparkSession, out_dir: str, before: int):
     table = os.path.join(out_dir, "meta")
     if not exists(spark, table):
@@ -80,10 +153,10 @@ def _replay_group(t_cut, final_stops, final_t, lateness_s, flush):
         user = int(pdf["user_id"].iloc[0])
         st = pdf[pdf["kind"] == "state"]
         if len(st):
-            machine = S.SessionMachine.from_dict(json.loads(st["state"].iloc[0]))
+            machine = SessionMachine.from_dict(user, json.loads(st["state"].iloc[0]))
             buffered = json.loads(st["buffer"].iloc[0])
         else:
-            machine, buffered = S.SessionMachine(user), []
+            machine, buffered = SessionMachine(user), []
         ev = pdf[pdf["kind"] == "event"]
         events = buffered + [
             [int(r.t), int(r.seq), int(r.event_id), r.token, r.action, r.form]
@@ -96,29 +169,33 @@ def _replay_group(t_cut, final_stops, final_t, lateness_s, flush):
         touched = bool(ready)
         for t, seq, e in merged:
             if e is None:
-                touched = touched or machine.active is not None
-                machine.stop(t)
+                touched = touched or machine.session.since is not None
+                machine.stop(t, seq)
             else:
                 machine.apply(e[0], e[1], e[2], e[3], e[4], e[5])
         out = []
 
         def sessions(kind, rows):
             for r in rows:
-                out.append({"kind": kind, "user_id": user, "token": r[2], "start_s": r[5],
-                            "last_s": r[6], "login_s": r[7], "video_s": r[8]})
+                out.append(dict(zip(("token", "start_s", "last_s", "login_s", "video_s"), r, strict=True),
+                                kind=kind, user_id=user))
+
+        def state():
+            out.append({"kind": "state", "user_id": user, "state": json.dumps(machine.to_dict()), "buffer": json.dumps(rest)})
 
         if flush:
-            machine.finish(final_t)
-            sessions("final", machine.session_rows())
+            if final_t is not None:
+                machine.stop(final_t)
+            sessions("final", machine.rows())
+        elif machine.session.since is None and not rest and (machine.last_t is None or machine.last_t < t_cut - lateness_s):
+            if any(s[2] or s[3] for s in machine.tokens.values()) or touched:
+                sessions("retired", machine.rows())
+                machine.settle()
+            state()
         else:
-            idle_since = machine.last_t if machine.last_t is not None else t_cut
-            if machine.idle() and not rest and idle_since < t_cut - lateness_s:
-                sessions("retired", machine.session_rows())
-            else:
-                out.append({"kind": "state", "user_id": user,
-                            "state": json.dumps(machine.to_dict()), "buffer": json.dumps(rest)})
-                if touched:
-                    sessions("session", machine.session_rows())
+            state()
+            if touched:
+                sessions("session", machine.rows())
         frame = pd.DataFrame(out, columns=[f.name for f in OUT.fields])
         for f in OUT.fields:
             kind = "Int64" if isinstance(f.dataType, T.LongType) else "object"
@@ -224,6 +301,7 @@ def final_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Sessions after the input ended: retired rows merged with the flushed ones."""
     retired = read_all(spark, os.path.join(out_dir, "retired"), SESSION_ROWS)
     final = read_all(spark, os.path.join(out_dir, "final"), SESSION_ROWS)
+    final = final.where(F.col("batch_id") == final.agg(F.max("batch_id")).scalar())  # each end of input covers all before it
     combined = _combine(retired.unionByName(final))
     return combined.select("user_id", "token", C.epoch_seconds_to_ts("start_s").alias("start"),
                            C.epoch_seconds_to_ts("last_s").alias("last"), "login_s", "video_s",

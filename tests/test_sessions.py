@@ -5,11 +5,15 @@ Tokens, users and payloads below are made up for the tests.
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from borehole.operators import portal
+from borehole.operators import portal, replay
 from borehole.operators import sessions as ses
 
+from .conftest import data_dir
+
 BASE = 1_704_844_800  # 2024-01-10 00:00:00 UTC
 KIND = {"login": 1, "logout": 2, "timeout": 3, "killed": 4, "stop": 7, "open": 8,
         "close": 8, "other": 10}
@@ -118,8 +122,14 @@ def test_usage_report_zero_fills_every_user_month(spark):
     assert rows[99].login_s == 0 and rows[99].full_name is None
 
 
-def _plain_replay(rows):
-    """The session rules applied to the whole log in one loop (independent check)."""
+NO_TOKEN = ("no token",)
+
+
+def _plain_replay(rows, unnamed=None):
+    """The session rules applied to the whole log in one loop (independent check).
+
+    ``unnamed`` takes up what events without a token do, by ``seq``.
+    """
     kept = [r for r in rows if r["event_id"] not in (5, 6, 9)
             and (r["event_id"] == 7 or r["user_id"] > 0)]
     kept.sort(key=lambda r: (r["date"] // 1000, r["seq"]))
@@ -134,7 +144,19 @@ def _plain_replay(rows):
         if uid <= 0:
             continue
         u = users.setdefault(uid, {"active": None, "blocked": set(), "s": {}})
-        if ev in (1, 2, 3, 8) and data is None or ev == 4 and data is None:
+        if data is None and ev in (1, 2, 3, 4, 8):
+            logged_in, active = u["active"] is not None, u["active"]
+            effect = "none"
+            if ev == 1:
+                if logged_in:
+                    _plain_close(u, active, t)
+                u["active"], effect = NO_TOKEN, "opened"
+                u["s"][NO_TOKEN] = {"login": 0, "video": 0, "timer": None, "opened": False, "start": t}
+            elif ev in (2, 3) and active == NO_TOKEN:
+                _plain_close(u, active, t)
+                effect = "closed"
+            if unnamed is not None:
+                unnamed[r["seq"]] = (logged_in, None if active == NO_TOKEN else active, effect)
             continue
         if ev == 1:
             if u["active"] is not None:
@@ -191,17 +213,54 @@ def _plain_close(u, tok, t):
     u["active"] = None
 
 
-def test_replay_matches_plain_loop_on_stored_log(spark):
-    import os
+def _same_as_plain_loop(log):
     from borehole.functions import columns as C
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    log = spark.read.parquet(f"{root}/user_log.parquet")
-    want = _plain_replay([r.asDict() for r in log.collect()])
+    unnamed = {}
+    want = _plain_replay([r.asDict() for r in log.collect()], unnamed)
     got = {(r.user_id, r.token): (r.start_s, r.last_s, r.login_s, r.video_s) for r in
            ses.user_sessions(log).select(
                "user_id", "token", C.ts_to_epoch_seconds("start").alias("start_s"),
                C.ts_to_epoch_seconds("last").alias("last_s"), "login_s", "video_s").collect()}
     assert got == want
+    found = {r.seq: (r.logged_in, r.active_token, r.effect) for r in ses.events_without_token(log).collect()}
+    assert found == unnamed
+    return want, unnamed
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_replay_matches_plain_loop_on_stored_log(spark, tables):
+    _, unnamed = _same_as_plain_loop(spark.read.parquet(f"{data_dir(tables)}/user_log.parquet"))
+    assert bool(unnamed) == (tables == "odd")
+
+
+def test_replay_matches_plain_loop_on_tangled_logs(spark, monkeypatch):
+    """Few tokens, used again and again by few users, with restarts and events without a token."""
+    monkeypatch.setattr(replay, "SPAN", 7)
+    rng = random.Random(5)
+    for tokens in ("abc", "abcdefghijklmnopqrstuvwxyz"):
+        rows = []
+        for seq in range(3000):
+            kind = rng.choices((1, 2, 3, 4, 7, 8, 5), (6, 4, 2, 2, 0.1, 8, 0.3))[0]
+            token = rng.choice(tokens)
+            data = {4: f"{token}=x", 7: None, 8: f"{token}!0={rng.choice(['fopen', 'fclose', 'click'])}={rng.choice(['', 'Camera1', 'Map'])}"}
+            rows.append((seq, -1 if kind == 7 else rng.choice((5, 5, 5, 6, 0)), kind, (BASE + seq // 3 - rng.randint(0, 2)) * 1000,
+                         None, None if rng.random() < 0.04 else data.get(kind, token)))
+        want, _ = _same_as_plain_loop(spark.createDataFrame(rows, LOG_SCHEMA))
+        assert len(want) > len(tokens)
+
+
+def test_log_of_one_user_is_cut(spark):
+    log = spark.read.parquet(f"{data_dir()}/user_log.parquet")
+    busiest = log.groupBy("user_id").count().orderBy("count", ascending=False).first()
+    events, _ = ses.replayed_log(log.where(f"user_id = {busiest.user_id}"))
+    segments = events.groupBy("end_t", "end_seq").count().collect()
+    assert len(segments) > 50 and max(r["count"] for r in segments) < busiest["count"] / 20
+
+
+def test_empty_log(spark):
+    empty = spark.createDataFrame([], LOG_SCHEMA)
+    for job in (ses.user_sessions, ses.session_collisions, ses.routed_actions, ses.video_intervals, ses.events_without_token):
+        assert job(empty).count() == 0
 
 
 def test_dates_in_mixed_forms():
@@ -220,7 +279,7 @@ def test_period_usage_replays_each_period_alone(spark, root):
     log = jobs.Tables(spark, root).user_log
     both = sessions.period_usage(log, [("2024-01-15", "2024-02-15"), ("2023-12-01", "2024-05-01")]).cache()
     whole = {r.user_id: (r.login_s, r.video_s) for r in jobs.total_usage(spark, root).collect()}
-    users = {r.user_id for r in log.where("user_id > 0").select("user_id").distinct().collect()}
+    users = {r.user_id for r in log.where("user_id > 0 and event_id not in (5, 6, 9)").select("user_id").distinct().collect()}
     got = {r.user_id: (r.login_s, r.video_s) for r in both.where("period = 2").collect()}
     assert got == {u: whole.get(u, (0, 0)) for u in users}
     lo, hi = 1705276800000, 1707955200000
