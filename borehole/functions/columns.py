@@ -49,6 +49,20 @@ def ts_to_epoch_seconds(ts: str | Column) -> Column:
     return F.timestamp_diff("SECOND", epoch(), col(ts))
 
 
+def mixed_epoch_seconds(text: str | Column) -> Column:
+    """Epoch seconds of dates as people write them; null for any other text.
+
+    All-digit text is epoch seconds or finer: its first ten digits count.
+    Other text is an ISO date, with or without a time, in UTC unless it ends
+    with an offset.
+    """
+    t = F.trim(col(text))
+    zone = F.regexp_extract(t, r":[0-9.]+(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
+    moment = F.substring(t, F.lit(1), F.length(t) - F.length(zone)).try_cast("timestamp_ntz")
+    return (F.when(t.rlike("^[0-9]+$"), F.substring(t, 1, 10).cast("bigint"))
+            .otherwise(ts_to_epoch_seconds(moment) - F.coalesce(utc_offset_seconds(zone), F.lit(0))))
+
+
 def floor_div(a: Column, b: int) -> Column:
     return F.floor(a / F.lit(b)).cast("bigint")
 

@@ -18,12 +18,13 @@ offsets.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from borehole.functions import columns as C
 from borehole.session import materialize, ship_package
+from borehole.sources.folders import list_files, with_digests
 
 # Encodings tried in order, and the text the first non-blank line must hold.
 ENCODINGS = ("IBM866", "UTF-8", "windows-1251", "KOI8-R")
@@ -458,3 +459,15 @@ def xml_payloads(batch: LasBatch) -> DataFrame:
 LAS_FILES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modification_time", T.TimestampNTZType()),
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+
+
+def folder_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every LAS file at any depth below ``folder``, with its digest and how many files hold the same.
+
+    ``first_path`` is the lowest path among the copies, the file's own included.
+    """
+    found = list_files(spark, folder).where(F.col("path").endswith(".las") | F.col("path").endswith(".LAS"))
+    files = materialize(with_digests(found, folder))
+    copies = files.groupBy("md5").agg(F.count("*").alias("copies"), F.min("path").alias("first_path"))
+    return files.join(copies, "md5").select(
+        "path", F.substring_index("path", "/", -1).alias("name"), "length", "md5", "copies", "first_path")
