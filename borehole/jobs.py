@@ -24,6 +24,7 @@ from borehole.operators import telemetry as tel
 from borehole.operators import timeline
 from borehole.plans import export
 from borehole.plans import extremes as ext
+from borehole.plans import loads
 from borehole.plans import outputs
 from borehole.plans import snapshot
 from borehole.session import job_dir
@@ -392,6 +393,20 @@ def las_ingest(spark: SparkSession, root: str) -> DataFrame:
     return batch.value_rows(rows)
 
 
+#: Files modified before this day are there for the first of the repeated loads.
+FIRST_LOAD_BEFORE = "2024-03-01"
+
+
+def las_repeat_load(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the LAS files in three runs over a folder that grows once, into fresh tables."""
+    t = _t(spark, root)
+    store = loads.TelemetryLoads(t.telemetry_index, t.telemetry_values, job_dir(spark, "las_loads"))
+    for files in (t.las_files.where(F.col("modification_time") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp_ntz")),
+                  t.las_files, t.las_files):
+        store.append(store.new_files(files, t.channel_catalog, t.wells))
+    return loads.load_history(store)
+
+
 def las_replaced_values(spark: SparkSession, root: str) -> DataFrame:
     return outputs.replaced_values(_las_batch(spark, root), _t(spark, root).telemetry_values)
 

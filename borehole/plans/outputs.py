@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borehole import schemas
 from borehole.operators import las, portal, telemetry
 from borehole.session import materialize
 
@@ -39,57 +38,6 @@ def write_quarantine(quarantined: DataFrame, log: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
-def write_las_load(batch: las.LasBatch, index_rows: DataFrame, value_rows: DataFrame,
-                   stored_index: DataFrame, stored_values: DataFrame, out_dir: str) -> None:
-    """Append a LAS load to the telemetry tables and refresh what depends on it.
-
-    Writes the new index and value rows partitioned by shard (append), the
-    rejected files, the unit mismatches, and the curve extents of the shards
-    the load touched, recomputed over stored plus loaded rows.
-    """
-    idx = index_rows.select(*[f.name for f in schemas.TELEMETRY_INDEX])
-    vals = value_rows.withColumn("value_str", F.lit(None).cast("string")).select(
-        *[f.name for f in schemas.TELEMETRY_VALUES])
-    shard = ["wellbore_id", "record_id"]
-    idx.write.mode("append").partitionBy(*shard).parquet(os.path.join(out_dir, "telemetry_index"))
-    vals.write.mode("append").partitionBy(*shard).parquet(
-        os.path.join(out_dir, "telemetry_values"))
-    batch.rejected().write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
-    las.unit_mismatches(batch.draft).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "unit_mismatches"))
-    touched = idx.select(*shard).distinct()
-    all_idx = stored_index.join(touched, shard, "left_semi").unionByName(idx)
-    all_vals = stored_values.join(touched, shard, "left_semi").unionByName(vals)
-    (telemetry.curve_extents(all_idx, all_vals).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*shard)
-     .parquet(os.path.join(out_dir, "curve_extents")))
-
-
-def write_mapping_draft(draft: DataFrame, out_dir: str, sep: str = "|") -> None:
-    """Save the proposed mapping per file as separated text with a header."""
-    (draft.withColumn("file", F.regexp_replace(F.col("path"), "[^A-Za-z0-9_.-]", "_"))
-     .repartition("file").sortWithinPartitions("position")
-     .write.mode("overwrite").option("sep", sep).option("header", "true")
-     .partitionBy("file").csv(out_dir))
-
-
-def read_mapping_draft(spark, out_dir: str, sep: str = "|") -> DataFrame:
-    """Read a saved mapping back with the same separator; blank cells are null."""
-    df = spark.read.option("sep", sep).option("header", "true").csv(out_dir)
-    return df.select(*[F.nullif(F.trim(F.col(c)), F.lit("")).alias(c) for c in df.columns])
-
-
-def load_confirmed(batch: las.LasBatch, mapping: DataFrame, stored_index: DataFrame, out_dir: str) -> DataFrame:
-    """Value rows of a LAS load by the mapping that an operator has confirmed.
-
-    The mapping is saved per file under ``out_dir``, and what is read back
-    there decides, so the folder documents the load.
-    """
-    write_mapping_draft(mapping, out_dir)
-    batch.confirm(read_mapping_draft(stored_index.sparkSession, out_dir))
-    return batch.value_rows(batch.index_rows(las.high_water(stored_index)))
-
-
 def replaced_values(batch: las.LasBatch, stored_values: DataFrame) -> DataFrame:
     """The readings after a replace-mode load: loaded ones, and stored ones under other keys."""
     loaded = materialize(batch.value_rows(batch.index_rows(None)))

@@ -186,18 +186,24 @@ def test_confirmed_mapping_decides_what_is_loaded(spark, tmp_path):
     """Edits of the draft take effect, and a mapping for other curves rejects its file."""
     from pyspark.sql import functions as F
 
-    from borehole.plans import outputs
+    from borehole.plans import loads
 
     files = files_df(spark, [("/data/las/1/10/a.las", DEPTH_FILE.encode()), ("/data/las/1/10/b.las", DEPTH_FILE.encode())])
     wells = spark.createDataFrame([(1, "Скважина-1", 10)], WELLS)
-    index = spark.createDataFrame([(10, 8, 5)], "wellbore_id bigint, record_id int, id bigint")
-    batch = las.LasBatch(files, catalog_df(spark), wells)
+    index = spark.createDataFrame([(10, 8, 5, None, 1.0)],
+                                  "wellbore_id bigint, record_id int, id bigint, date timestamp_ntz, depth double")
+    values = spark.createDataFrame([], "wellbore_id bigint, record_id int, idx_id bigint, mnemonic string, value double, "
+                                       "value_str string")
+    store = loads.TelemetryLoads(index, values, str(tmp_path))
+    batch = store.new_files(files, catalog_df(spark), wells)
     pres, skip = F.col("curve") == "PRES", F.col("curve") == "SKIP"
     mapping = batch.draft.withColumns({
         "mnemonic": F.when(pres | skip, "SPPA").otherwise(F.col("mnemonic")),
         "record_id": F.when(pres | skip, 8).otherwise(F.col("record_id")),
         "curve": F.when(F.col("path").endswith("b.las") & skip, "OTHER").otherwise(F.col("curve"))})
-    rows = outputs.load_confirmed(batch, mapping, index, str(tmp_path / "mapping")).collect()
+    store.confirm(batch, mapping)
+    assert store.append(batch) == 1
+    rows = store.values().collect()
     assert sorted((r.record_id, r.idx_id, r.mnemonic, r.value) for r in rows) == [
         (2, 1, "DMEA", 100.0), (2, 2, "DMEA", 100.5), (2, 3, "DMEA", 101.0), (8, 6, "SPPA", 12.5), (8, 8, "SPPA", 13.5)]
 

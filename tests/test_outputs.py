@@ -5,11 +5,15 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import re
 import tempfile
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from borehole import jobs
-from borehole.operators import fleet, las
-from borehole.plans import export, extremes, outputs
+from borehole.operators import fleet, las, telemetry
+from borehole.plans import export, extremes, loads, mappings, outputs
 from borehole.sources.tables import Tables
 
 
@@ -66,24 +70,48 @@ def test_inventory_json_keeps_nulls_and_text(spark, root):
     assert all("database" in x and "service_desk" in x for x in lines)
 
 
-def test_las_load_appends_and_refreshes_extents(spark, root):
+def test_las_loads_store_each_file_once(spark, root, tmp_path):
     t = Tables(spark, root)
-    out = tempfile.mkdtemp(prefix="las-load-")
-    batch = las.LasBatch(t.las_files, t.channel_catalog, t.wells)
-    idx = batch.index_rows(las.high_water(t.telemetry_index))
-    vals = batch.value_rows(idx)
-    outputs.write_las_load(batch, idx, vals, t.telemetry_index, t.telemetry_values, out)
-    assert spark.read.parquet(os.path.join(out, "telemetry_values")).count() == vals.count()
-    assert spark.read.parquet(os.path.join(out, "rejects")).count() == \
-        batch.rejected().count()
-    assert spark.read.parquet(os.path.join(out, "curve_extents")).count() > 0
+    store = loads.TelemetryLoads(t.telemetry_index, t.telemetry_values, str(tmp_path))
+    early = t.las_files.where("modification_time < '2024-02-15'")
+
+    def load(files):
+        return store.append(store.new_files(files, t.channel_catalog, t.wells))
+
+    assert load(early) == 1
+    first = store.index().count()
+    assert first > t.telemetry_index.count() and load(early) is None and store.index().count() == first
+    # a load that was stopped before it was finished leaves rows behind
+    left = spark.read.parquet(f"{tmp_path}/telemetry_index/load=1")
+    left.write.partitionBy("wellbore_id", "record_id").parquet(f"{tmp_path}/telemetry_index/load=2")
+    assert store.index().count() == first
+    assert load(t.las_files) == 2 and load(t.las_files) is None
+
+    at_once = las.LasBatch(t.las_files, t.channel_catalog, t.wells)
+    rows = at_once.index_rows(las.high_water(t.telemetry_index))
+    shard = ["wellbore_id", "record_id"]
+    for table, stored_table, new, key in (
+            (store.index(), t.telemetry_index, rows, "id"),
+            (store.values(), t.telemetry_values, at_once.value_rows(rows), "idx_id")):
+        count = lambda df: {tuple(r)[:2]: r["n"] for r in df.groupBy(*shard).agg(F.count("*").alias("n")).collect()}
+        want = Counter(count(stored_table)) + Counter(count(new))
+        assert count(table) == want
+        added = table.join(new.select(*shard).distinct(), shard, "left_semi")
+        if key == "id":
+            assert added.groupBy(*shard, key).count().where("count > 1").count() == 0
+    assert spark.read.parquet(f"{tmp_path}/rejects/load=2").count() == at_once.rejected().count()
+    extents = {tuple(r)[:3]: tuple(r)[3:] for r in store.extents().collect()}
+    whole = {tuple(r)[:3]: tuple(r)[3:] for r in telemetry.curve_extents(store.index(), store.values()).collect()}
+    assert extents and extents.items() <= whole.items()
+    plan = store.index().where("wellbore_id = 1000003")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*wellbore_id", plan)
 
 
 def test_mapping_draft_round_trip(spark, root):
     out = tempfile.mkdtemp(prefix="mapping-")
     draft = jobs.las_mapping_draft(spark, root)
-    outputs.write_mapping_draft(draft, out)
-    back = outputs.read_mapping_draft(spark, out)
+    mappings.write_mapping_draft(draft, out)
+    back = mappings.read_mapping_draft(spark, out)
     assert back.count() == draft.count()
     assert set(draft.columns) <= set(back.columns)
 
