@@ -13,6 +13,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -35,7 +36,7 @@ GRADES = 3
 #: Tasks that share the work on the sample.
 PARTS = 12
 #: Distinct words that a task remembers.
-REMEMBERED = 120_000
+REMEMBERED = 60_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -94,8 +95,8 @@ def telling_features(sample: DataFrame) -> dict[int, float]:
 
     @F.arrow_udf("array<long>")
     def shown(texts: pa.Array) -> pa.Array:
-        return pa.array([{f for w in set((t.as_py() or "").split()) for f in word_features(w)} for t in texts],
-                        pa.list_(pa.int64()))
+        return pa.array([np.fromiter({f for w in set((t.as_py() or "").split()) for f in word_features(w)}, np.int64)
+                         for t in texts], pa.list_(pa.int64()))
 
     toxic = (F.col("label") > 0).cast("long")
     totals = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum(toxic), F.lit(0)).alias("toxic")).first()
@@ -121,14 +122,14 @@ def fit_severity(sample: DataFrame, ratios: dict[int, float], iterations: int =
     places = {feature: i for i, feature in enumerate(sorted(ratios))}
     width = len(places)
 
-    known: dict[str, list[tuple[int, float]]] = {}  # in a task: the telling features of words it has seen
+    known: dict[str, tuple[tuple[int, float], ...]] = {}  # in a task: the telling features of words it has seen
 
     def vectors(text: str) -> list[SparseVector]:
         words = (text or "").split()
         found: dict[int, float] = defaultdict(float)
         for word in words:
             if word not in known:
-                known[word] = [(places[f], ratios[f]) for f in word_features(word) if f in places]
+                known[word] = tuple((places[f], ratios[f]) for f in word_features(word) if f in places)
             for place, ratio in known[word]:
                 found[place] += 100 * ratio / len(words)
         return [SparseVector(width + top, {**found, width + k: THRESHOLD}) for k in range(top)]
