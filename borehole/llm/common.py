@@ -50,8 +50,8 @@ def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     return rows.select(*kept, *(column.alias(name) for name, column in changed.items() if name not in docs.columns))
 
 
-def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df``; it returns the columns of ``schema``."""
+def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, rows: int = 1 << 20) -> DataFrame:
+    """Apply ``function`` to each Arrow batch of ``df``, at most ``rows`` at a time; it returns the columns of ``schema``."""
     ship_package(df.sparkSession)
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
@@ -60,7 +60,9 @@ def by_batch(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict(function(batch), schema=arrow)
+            for at in range(0, len(batch), rows):
+                yield pa.RecordBatch.from_pydict(function(batch.slice(at, rows)), schema=arrow)
+        pa.default_memory_pool().release_unused()  # the worker lives on and may serve other work next
 
     return df.mapInArrow(run, schema)
 

@@ -32,6 +32,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 #: Fingerprints of one key that a task compares at once; larger groups are split into pairs of blocks.
 BLOCK = 2048
+#: Fingerprints whose keys, some 65 each, are made together.
+KEYED = 1000
 
 #: (offset, width) of the segments.
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
@@ -192,7 +194,7 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         rows, keys = candidate_keys(values)
         return {"key": keys, "fp": values[rows]}
 
-    keyed = by_batch(fps.select("fp"), run, "key long, fp long")
+    keyed = by_batch(fps.select("fp"), run, "key long, fp long", KEYED)
     shared = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("lo"), F.max("fp").alias("hi"))
               .where("lo < hi").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
