@@ -19,15 +19,19 @@ from borehole.operators import classifier
 from borehole.operators import fleet
 from borehole.operators import las
 from borehole.operators import portal
+from borehole.operators import readings
 from borehole.operators import sessions as ses
 from borehole.operators import telemetry as tel
 from borehole.operators import timeline
+from borehole.operators import viewing
+from borehole.plans import cleanup
+from borehole.plans import depthlog
 from borehole.plans import export
 from borehole.plans import extremes as ext
 from borehole.plans import loads
 from borehole.plans import outputs
 from borehole.plans import snapshot
-from borehole.session import job_dir
+from borehole.session import job_dir, materialize
 from borehole.streaming import common as stream_common
 from borehole.streaming import extremes as stream_extremes
 from borehole.streaming import files as stream_files
@@ -149,6 +153,25 @@ def orphan_values(spark: SparkSession, root: str) -> DataFrame:
     return tel.orphan_values(t.telemetry_index, t.telemetry_values)
 
 
+def telemetry_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Writes clean and unusable readings into a fresh folder and returns the verdict on each sample and channel."""
+    t = _t(spark, root)
+    return cleanup.clean_telemetry(t.telemetry_index, t.telemetry_values, job_dir(spark, "telemetry_cleanup"))
+
+
+def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return readings.sensor_outages(t.telemetry_index, t.telemetry_values)
+
+
+def depth_log(spark: SparkSession, root: str) -> DataFrame:
+    """Writes a LAS file per wellbore into a fresh folder and returns the rows behind them."""
+    t = _t(spark, root)
+    log = materialize(depthlog.depth_log(t.telemetry_index, t.telemetry_values))
+    depthlog.write_las(log, job_dir(spark, "depth_log"))
+    return log
+
+
 def channel_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return tel.channel_quantiles(_t(spark, root).telemetry_values)
 
@@ -248,6 +271,14 @@ def video_intervals(spark: SparkSession, root: str) -> DataFrame:
     return ses.video_intervals(_t(spark, root).user_log)
 
 
+def camera_load(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.camera_load(_t(spark, root).user_log)
+
+
+def well_attention(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.well_attention(_t(spark, root).user_log)
+
+
 def monthly_usage(spark: SparkSession, root: str) -> DataFrame:
     return ses.monthly_usage(_t(spark, root).user_log)
 

@@ -213,7 +213,7 @@ def timeline(events: DataFrame, found: DataFrame) -> DataFrame:
     form = F.coalesce("form", F.lit(""))
     actions = actions.select("user_id", "token", "t", "seq", F.lit(1).alias("step"), F.lit("action").alias("kind"), "action",
                              form.alias("form"), (~F.col("token").eqNullSafe(F.col("active_token"))).alias("late"),
-                             ((form == "") | form.startswith("Camera")).alias("camera"))
+                             ((form == "") | form.startswith("Camera")).alias("camera"), "wellbore_id")
     ends = F.explode(F.array(
         F.struct(F.lit(2).alias("step"), F.lit("open").alias("kind"), _moment().alias("at"), F.lit(None).cast("long").alias("start_t")),
         F.struct(F.lit(0).alias("step"), F.lit("close").alias("kind"), _moment("stop_t", "stop_seq").alias("at"),
@@ -234,6 +234,6 @@ def timeline(events: DataFrame, found: DataFrame) -> DataFrame:
     following = F.lead("t").over(Window.partitionBy("user_id", "token", "timed").orderBy("t", "seq", "step"))
     rows = rows.withColumn("timed", timed).withColumn("following", following)
     watched = F.when(F.col("timed") & (F.col("action") == "fopen"), F.col("following"))
-    return rows.select("user_id", "token", "t", "seq", "kind", "action", "form", "late", "camera", "opened",
+    return rows.select("user_id", "token", "t", "seq", "kind", "action", "form", "late", "camera", "opened", "wellbore_id",
                        F.when(F.col("kind") == "close", F.col("start_t")).otherwise(F.col("t")).alias("start_t"),
                        F.when(F.col("kind") == "close", F.col("t")).otherwise(watched).alias("stop_t"))

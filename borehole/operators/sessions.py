@@ -78,7 +78,8 @@ def usable_events(log: DataFrame, noise=NOISE_EVENTS) -> DataFrame:
 
 def replayed_log(log: DataFrame, noise=NOISE_EVENTS) -> tuple[DataFrame, DataFrame]:
     """The usable events of users in their segments, and the sessions found in them (see ``operators.replay``)."""
-    events = usable_events(log, noise).select("user_id", "seq", "t", "event_id", "token", "action", "form")
+    events = usable_events(log, noise).select(
+        "user_id", "seq", "t", "event_id", "token", "action", "form", "wellbore_id")
     events = materialize(R.in_segments(events))
     return events, R.replay_sessions(events)
 
