@@ -43,18 +43,23 @@ def test_extremes_datasets_per_well_and_record(spark, root):
 def test_tsv_export_per_wellbore_and_restart(spark, root):
     out = tempfile.mkdtemp(prefix="export-")
     rows = jobs.telemetry_export(spark, root).cache()
-    first = export.write_tsv_per_wellbore(rows, out)
-    again = export.write_tsv_per_wellbore(rows, out)
-    assert first and not again
-    wb = sorted(first)[0]
+    wb, most = rows.groupBy("wellbore_id").count().orderBy(F.desc("count")).first()
+    assert export.write_tsv_per_wellbore(rows.where(F.col("wellbore_id") != wb), out) > 0
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # else few rows make one part
+    assert export.write_tsv_per_wellbore(rows, out) == 1
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert export.write_tsv_per_wellbore(rows, out) == 0
     folder = os.path.join(out, "data", f"wellbore_id={wb}")
     files = [f for f in os.listdir(folder) if f.endswith(".gz")]
     assert len(files) == 1
     with gzip.open(os.path.join(folder, files[0]), "rt") as fh:
         lines = fh.read().splitlines()
-    assert len(lines) == rows.filter(f"wellbore_id = {wb}").count()
-    dates = [ln.split("\t")[0] for ln in lines]
-    assert dates == sorted(dates) and len(lines[0].split("\t")) == 4
+    want = rows.where(F.col("wellbore_id") == wb).orderBy("row_no").select("date", "depth", "mnemonic", "value").collect()
+    got = [ln.split("\t") for ln in lines]
+    assert len(got) == most and [(d, m) for d, _, m, _ in got] == [(str(r.date), r.mnemonic) for r in want]
+    assert [(float(depth), float(value)) for _, depth, _, value in got] == [(r.depth, r.value) for r in want]
+    with open(os.path.join(folder, files[0]), "rb") as fh:
+        assert fh.read().count(b"\x1f\x8b\x08") > 1  # written by several tasks
 
 
 def test_inventory_json_keeps_nulls_and_text(spark, root):
