@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from hashlib import md5
 
-from borehole.operators import las
+from borehole.operators import archive, las
 from borehole.sources import folders
 
 
@@ -28,3 +28,23 @@ def test_every_file_is_listed(spark, tmp_path):
 
 def test_empty_folder(spark, tmp_path):
     assert las.folder_inventory(spark, str(tmp_path)).count() == 0
+
+
+def test_refiling_reads_only_files_that_may_be_equal(spark, tmp_path):
+    """Made-up segments: those that needn't be read are listed but not there."""
+    name, day = "20240128_0610{:02}_1.flv", "/v1/archive/2024-01-28/06/"
+    cases = [(1, b"same", b"same", "skip"), (2, b"ours", b"them", "conflict"), (3, 7, 8, "conflict"), (4, 7, None, "transfer")]
+    listed, want = [], {}
+    for second, own, other, action in cases:
+        path, target = f"/v1/incoming/D-1/{name.format(second)}", day + name.format(second)
+        want[path] = target, action
+        for place, content in ((path, own), (target, other)):
+            if isinstance(content, bytes):
+                (tmp_path / place[1:]).parent.mkdir(parents=True, exist_ok=True)
+                (tmp_path / place[1:]).write_bytes(content)
+            if content is not None:
+                listed.append((place, content if isinstance(content, int) else len(content)))
+    files = spark.createDataFrame(listed, "path string, length long")
+    for mode, clash in (("move", "conflict"), ("copy", "overwrite")):
+        got = archive.refile_plan_by_content(files, str(tmp_path), mode).collect()
+        assert {r.path: (r.target, r.action.replace(clash, "conflict")) for r in got} == want
