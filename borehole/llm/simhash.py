@@ -184,7 +184,8 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     Links of a dense group are a spanning set: no pair within the bound ends
     up in different components, but not every pair is listed, and some may be
     listed twice.  The fingerprints under a key are compared in blocks, so a
-    key shared by very many is spread over tasks.
+    key shared by very many is spread over tasks.  Each fingerprint has some 65
+    keys, far more than its table's size suggests, so they are joined by sorting.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the keys find fingerprints that differ in up to 3 bits")
@@ -198,7 +199,7 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     shared = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("lo"), F.max("fp").alias("hi"))
               .where("lo < hi").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
-    spread = (keyed.join(shared, "key").withColumn("own", own)
+    spread = (keyed.join(shared.hint("merge"), "key").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("key", F.least("own", "other").cast("long").alias("x"),
                       F.greatest("own", "other").cast("long").alias("y"), "fp"))

@@ -82,6 +82,14 @@ def test_links_keep_dense_groups_together(spark, monkeypatch, block):
     assert plain_roots(signed.values(), links) == want
 
 
+def test_keys_are_never_broadcast(spark, tmp_path):
+    """The table of fingerprints is small, that of their keys is not."""
+    spark.range(1000).selectExpr("xxhash64(id) as fp").write.parquet(str(tmp_path / "fps"))
+    links = simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "fps")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_odd_texts(spark):
     rng = random.Random(2)
     words = ["well", "rig", "mud", "Pump", "ДАТА", "été", "bit", "hole", "log", "core"]
