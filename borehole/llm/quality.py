@@ -18,17 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from borehole.llm.common import held_out_fold, stored, table
-from borehole.llm.labelled import labelled_sample
+from borehole.llm.labelled import known_labels
 from borehole.session import ship_package
 
 #: Score at which a document counts as good.
 KEEP = 0.3
 #: A bad document meets about this many good ones.
 PAIRS = 24
+#: Ranges of strengths in which documents are counted side by side.
+RANGES = 64
 
 #: Measures of a text's form.
 FEATURES = 9
@@ -85,13 +87,50 @@ def _measured(spark: SparkSession):
     return measure
 
 
-def fit_ranking(sample: DataFrame) -> Ranking:
-    """Learn from a bounded sample ``doc_id, text, label`` (1 good, 0 bad).
+def measured(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``x``, the measures of the text, beside the other columns of ``docs``."""
+    return docs.withColumn("x", _measured(docs.sparkSession)(F.col("text").cast("binary"))).drop("text")
 
-    A sample without documents of both labels holds no preferences; every text with words then counts as good.
+
+def _best_cut(strengths: DataFrame, n_good: int, n_bad: int) -> tuple[float, float]:
+    """The strength between good and bad with the least error, and the share of documents below it.
+
+    Documents up to each strength are counted in ranges of strengths side by
+    side, and the totals of the ranges before are added.
+    """
+    levels = stored(strengths.groupBy("strength").agg(
+        F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad")), "quality")
+    bounds = levels.agg(F.percentile_approx("strength", [i / RANGES for i in range(1, RANGES)])).first()[0]
+    part = sum((F.col("strength") > bound).cast("int") for bound in sorted(set(bounds)))
+    levels = levels.withColumn("part", part)
+    totals = levels.groupBy("part").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad")).collect()
+    earlier = levels.sparkSession.createDataFrame(
+        [(t.part, sum(o.all_good for o in totals if o.part < t.part), sum(o.all_bad for o in totals if o.part < t.part))
+         for t in totals], "part int, good_before long, bad_before long")
+    inside = Window.partitionBy("part").orderBy("strength")
+    lost = F.sum("good").over(inside) + F.col("good_before")
+    dropped = F.sum("bad").over(inside) + F.col("bad_before")
+    cuts = levels.join(F.broadcast(earlier), "part").select("strength", lost.alias("lost"), dropped.alias("dropped"))
+    error = (n_bad - F.col("dropped")) / n_bad + F.col("lost") / n_good
+    best = cuts.where(F.col("lost") + F.col("dropped") < n_good + n_bad).orderBy(error, "strength").first()
+    if best is None:  # all are equally strong
+        level = levels.first().strength
+        return level, 0.0
+    above = levels.where(F.col("strength") > best.strength).agg(F.min("strength")).first()[0]
+    return (best.strength + above) / 2, (best.lost + best.dropped) / (n_good + n_bad)
+
+
+def fit_ranking(docs: DataFrame) -> Ranking:
+    """Learn from all of ``docs`` (``doc_id, text, label``; 1 good, 0 bad).
+
+    Without documents of both labels there are no preferences; every text with words then counts as good.
     """
-    measure = _measured(sample.sparkSession)
-    known = stored(sample.select("doc_id", "label", measure(F.col("text").cast("binary")).alias("x")), "quality")
+    return fit_measured(measured(docs))
+
+
+def fit_measured(docs: DataFrame) -> Ranking:
+    """Like ``fit_ranking``, from the measures ``x`` of the texts."""
+    known = stored(docs.select("doc_id", "label", "x"), "quality")
     n_bad = known.where("label = 0").count()
     n_good = known.where("label = 1").count()
     if not n_bad or not n_good:
@@ -105,16 +144,11 @@ def fit_ranking(sample: DataFrame) -> Ranking:
         array_to_vector(difference).alias("features"), F.when(swapped, 0.0).otherwise(1.0).alias("label"))
     fitted = LogisticRegression(fitIntercept=False, regParam=1e-3, maxIter=60).fit(pairs)
     weights = tuple(map(float, fitted.coefficients))
-    rows = known.select("label", "x").collect()  # no more rows than the sample's bound
-    strengths = np.array([r.x for r in rows]) @ np.array(weights)
-    order = np.argsort(strengths, kind="stable")
-    labels, ranked = np.array([r.label for r in rows])[order], strengths[order]
-    kept_wrongly = n_bad - np.cumsum(labels == 0)
-    lost = np.cumsum(labels == 1)
-    error = np.where(np.diff(ranked, append=np.inf) > 0, kept_wrongly / n_bad + lost / n_good, np.inf)[:-1]
-    cut = int(np.argmin(error))
-    return Ranking(weights, float(ranked[cut] + ranked[cut + 1]) / 2, (cut + 1) / len(rows),
-                   max(float(np.std(ranked)) / 4, 1e-9))
+    strength = sum((F.col("x")[i] * w for i, w in enumerate(weights)), F.lit(0.0))
+    strengths = known.where("label in (0, 1)").select("label", strength.alias("strength"))
+    threshold, quantile = _best_cut(strengths, n_good, n_bad)
+    spread = strengths.agg(F.stddev_pop("strength")).first()[0]
+    return Ranking(weights, threshold, quantile, max(spread / 4, 1e-9))
 
 
 def quality_score(spark: SparkSession, ranking: Ranking, text: str | Column = "text") -> Column:
@@ -132,6 +166,8 @@ def quality_score(spark: SparkSession, ranking: Ranking, text: str | Column = "t
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of the stored documents, learnt from the labels outside the held-out fold."""
     docs, held_out = table(spark, root, "documents"), held_out_fold(0)
-    ranking = fit_ranking(labelled_sample(docs, table(spark, root, "labels"), "quality", ~held_out))
+    labels = known_labels(table(spark, root, "labels"), "quality", ~held_out)
+    texts = docs.where(~held_out).select(F.col("doc_id").cast("long"), "text")
+    ranking = fit_measured(measured(texts).join(labels, "doc_id"))  # measures are shuffled, texts are not
     return docs.select("doc_id", held_out.alias("held_out"), quality_score(spark, ranking).alias("score")).withColumn(
         "predicted", (F.col("score") >= KEEP).cast("int"))

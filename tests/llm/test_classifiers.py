@@ -37,6 +37,32 @@ def test_quality_ranks_unseen_texts(spark):
         assert silent.score(b"some words") >= quality.KEEP and silent.score(b" ") == 0
 
 
+def test_quality_learns_from_every_label(spark, tmp_path):
+    """Among 12,000 made-up documents the few bad ones come last in the order of hashed ids."""
+    last = spark.range(12_000).orderBy(F.xxhash64("id").desc()).limit(300).select("id", F.lit(0).alias("bad"))
+    rows = spark.range(12_000).join(last, "id", "left").select(F.col("id").alias("doc_id"), "bad")
+    text = F.concat_ws(" ", F.lit("the crew drilled"), F.when(F.col("bad").isNull(), "deeper over night").otherwise("| # | # | #"))
+    rows.select("doc_id", text.alias("text")).write.parquet(str(tmp_path / "documents.parquet"))
+    rows.select("doc_id", F.coalesce("bad", F.lit(1)).alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
+    got = quality.document_quality(spark, str(tmp_path)).join(rows, "doc_id")
+    assert got.where("predicted <> coalesce(bad, 1)").count() == 0
+
+
+def test_strengths_are_cut_where_the_error_is_least(spark):
+    rng = random.Random(5)
+    rows = [(round(rng.gauss(label, 0.6), 1), label) for label in (0, 1, 1) for _ in range(300)]
+    strengths = spark.createDataFrame(rows, "strength double, label int")
+
+    def error(cut):
+        return sum(s > cut for s, label in rows if not label) / 300 + sum(s <= cut for s, label in rows if label) / 600
+
+    levels = sorted({s for s, _ in rows})
+    at = min(range(len(levels) - 1), key=lambda i: error(levels[i]))
+    cut, share = quality._best_cut(strengths, 600, 300)
+    assert cut == (levels[at] + levels[at + 1]) / 2 and share == sum(s <= levels[at] for s, _ in rows) / 900
+    assert quality._best_cut(strengths.where("strength = 0.5"), 1, 1) == (0.5, 0.0)
+
+
 def test_severity_grows_with_grades(spark):
     rng = random.Random(2)
 
