@@ -75,3 +75,18 @@ def test_hand_case_gap_fill_and_local_time(spark):
                                   as_of=datetime(2024, 1, 21), days=14, fill=None)
     row = [r for r in no_fill.collect() if r.activity == "drilling"][0]
     assert row.min_value == 10.0 and row.date_min == datetime(2024, 1, 20, 4, 59)
+
+
+def test_matrix_fills_one_cell_per_report_row(spark):
+    """Any text may be an activity, and rows are not tried on every column."""
+    day = datetime(2024, 1, 20, 0, 0, 0, 250)
+    report = spark.createDataFrame(
+        [(1, 1, a, "SPPA", 3, "Pressure", "bar", day, low, None, low + 1) for a, low in (("drilling", 2.0), ("1.5", 4.0), ("a`b", 6.0))],
+        "well_id bigint, record_id int, activity string, mnemonic string, param_num int, param_name string, unit string, "
+        "date_min timestamp_ntz, min_value double, date_max timestamp_ntz, max_value double")
+    got = ext.extremes_matrix(report)
+    row = got.first().asDict()
+    assert len(row) == 6 + 3 * 4
+    for activity, low in (("drilling", 2.0), ("1.5", 4.0), ("a`b", 6.0)):
+        assert [row[f"{activity}_{c}"] for c in ("date_min", "min", "date_max", "max")] == [day, low, None, low + 1]
+    assert "pivotfirst" in got._jdf.queryExecution().optimizedPlan().toString().lower()
