@@ -90,3 +90,33 @@ def test_matrix_fills_one_cell_per_report_row(spark):
     for activity, low in (("drilling", 2.0), ("1.5", 4.0), ("a`b", 6.0)):
         assert [row[f"{activity}_{c}"] for c in ("date_min", "min", "date_max", "max")] == [day, low, None, low + 1]
     assert "pivotfirst" in got._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_backfill_merges_days(spark):
+    """Channels that only some windows show, ties and midnight samples: each day equals its own report."""
+    def ts(day, hour):
+        return datetime(2024, 1, day, hour)
+
+    idx = spark.createDataFrame(
+        [(7, 1, i, ts(day, hour), 1.0) for i, (day, hour) in enumerate([(10, 5), (10, 9), (11, 0), (11, 3), (13, 0), (14, 1)])],
+        "wellbore_id bigint, record_id int, id bigint, date timestamp_ntz, depth double")
+    vals = spark.createDataFrame(
+        [(7, 1, 0, "TQA", 4.0), (7, 1, 1, "SPPA", 4.0), (7, 1, 2, "SPPA", 4.0), (7, 1, 3, "SPPA", None), (7, 1, 3, "ACTC", 1.0),
+         (7, 1, 4, "SPPA", -1.0), (7, 1, 4, "RPMA", 2.0), (7, 1, 5, "SPPA", -1.0)],
+        "wellbore_id bigint, record_id int, idx_id bigint, mnemonic string, value double")
+    wells = spark.createDataFrame([(1, "W", 7, 1, 60, "+05:00")],
+                                  "id bigint, name string, wellbore_id bigint, source_id bigint, timeshift int, logs_offset string")
+    sources = spark.createDataFrame([(1, "GBOX-07", 1)], "id bigint, product_key string, type_id int")
+    codes = spark.createDataFrame([(1, "drilling")], "id int, name_ru string")
+    catalog = spark.createDataFrame(
+        [], "source_type_id int, record_id int, param_num int, mnemonic string, name_ru string, "
+            "name_en string, unit_ru string, unit_en string, default_unit_ru string, default_unit_en string")
+    tables = (idx, vals, wells, sources, codes, catalog)
+    for fill in (0.0, None):
+        back = ext.extremes_backfill(*tables, ts(11, 0), ts(16, 0), days=2, fill=fill)
+        got = back.collect()
+        for day in range(11, 17):
+            want = ext.extremes_report(*tables, ts(day, 0), days=2, fill=fill).collect()
+            assert sorted((tuple(r[1:]) for r in got if r.as_of == ts(day, 0)), key=str) == sorted(map(tuple, want), key=str)
+    plan = back._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("min_by(") > plan.index("explode(sequence(")  # days are copied to windows, samples are not
