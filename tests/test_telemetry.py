@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from borehole import jobs
+from borehole import jobs, schemas
 from borehole.operators import telemetry as tel
 
 from .conftest import assert_same_rows
@@ -33,3 +33,15 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, root, duck, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, root), duck, sql)
+
+
+@pytest.mark.parametrize("run", [
+    tel.channel_coverage,
+], ids=["channel_coverage"])
+def test_more_readings_are_joined_by_more_tasks(spark, monkeypatch, run):
+    monkeypatch.setattr(tel, "TASK_READINGS", 10)
+    index = spark.createDataFrame([], schemas.TELEMETRY_INDEX)
+    values = spark.range(370).selectExpr("id as idx_id", "5L as wellbore_id", "1 as record_id", "'HKLA' as mnemonic",
+                                         "1.5D as value", "string(null) as value_str")
+    plan = run(index, values)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and ", 37" in plan
