@@ -37,7 +37,8 @@ def test_matches_reference_sql(spark, root, duck, name, sql):
 
 @pytest.mark.parametrize("run", [
     tel.channel_coverage,
-], ids=["channel_coverage"])
+    lambda i, v: tel.sample_activity(i, v, i.sparkSession.createDataFrame([(1, "a")], "id int, name_ru string")),
+], ids=["channel_coverage", "sample_activity"])
 def test_more_readings_are_joined_by_more_tasks(spark, monkeypatch, run):
     monkeypatch.setattr(tel, "TASK_READINGS", 10)
     index = spark.createDataFrame([], schemas.TELEMETRY_INDEX)
