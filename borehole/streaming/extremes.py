@@ -3,17 +3,18 @@
 A reading may arrive before or after its index row, and a sample's ACTC
 reading may arrive after its other readings, which moves those readings to
 another activity group.  Minima and maxima cannot be retracted, so each
-micro-batch stores its arrivals partitioned by shard and recomputes the
-extremes of the shards it touched from everything stored for them (the scan
-is pruned to those shards).  The current result of a shard is the one from
-the latest batch that touched it.
+micro-batch stores its arrivals and recomputes the extremes of the shards it
+touched from everything stored for them.  Shards are dealt into a fixed number
+of folders, so their number doesn't multiply the files of a batch; the scan is
+pruned to the folders of the touched shards.  The current result of a shard is
+the one from the latest batch that touched it.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,8 @@ from borehole.operators import telemetry as tel
 from borehole.streaming.common import exists, read_all, run_until_caught_up
 
 SHARD = tel.SHARD
+#: Folders into which a batch deals its shards.
+FOLDERS = 64
 TOUCHED = T.StructType([T.StructField("wellbore_id", T.LongType()),
                         T.StructField("record_id", T.IntegerType())])
 RESULT = T.StructType([
@@ -40,10 +43,14 @@ def tagged_streams(index_stream: DataFrame, values_stream: DataFrame) -> DataFra
     return i.unionByName(v, allowMissingColumns=True)
 
 
+def _folder() -> Column:
+    return F.pmod(F.xxhash64(*SHARD), F.lit(FOLDERS)).cast("int").alias("folder")
+
+
 def _stored(spark: SparkSession, table: str, schema: T.StructType, upto: int) -> DataFrame:
     if not exists(spark, table):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        return spark.createDataFrame([], schema).withColumn("folder", _folder())
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("folder", T.IntegerType())])
     return (spark.read.schema(full).parquet(table)
             .filter(F.col("batch_id") <= upto).drop("batch_id"))
 
@@ -54,8 +61,9 @@ def extremes_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     idx = b.filter(F.col("kind") == "index").select(*[f.name for f in schemas.TELEMETRY_INDEX])
     vals = b.filter(F.col("kind") == "values").select(
         *[f.name for f in schemas.TELEMETRY_VALUES])
-    for df, name in ((idx, "index"), (vals, "values")):
-        (df.write.mode("overwrite").partitionBy(*SHARD)
+    for df, name, sample_id in ((idx, "index", "id"), (vals, "values", "idx_id")):
+        (df.select("*", _folder()).repartition("folder", F.floor(F.col(sample_id) / tel.TASK_IDS))
+         .sortWithinPartitions("folder", *SHARD).write.mode("overwrite").partitionBy("folder")
          .parquet(os.path.join(out_dir, name, f"batch_id={batch_id}")))
     touched = b.select(*SHARD).distinct()
     touched.write.mode("overwrite").parquet(os.path.join(out_dir, "touched",
@@ -63,8 +71,9 @@ def extremes_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     all_idx = _stored(spark, os.path.join(out_dir, "index"), schemas.TELEMETRY_INDEX, batch_id)
     all_vals = _stored(spark, os.path.join(out_dir, "values"), schemas.TELEMETRY_VALUES, batch_id)
     keys = spark.read.parquet(os.path.join(out_dir, "touched", f"batch_id={batch_id}"))
-    result = tel.activity_extremes_observed(all_idx.join(keys, SHARD, "left_semi"),
-                                            all_vals.join(keys, SHARD, "left_semi"))
+    keys = keys.select("*", _folder())
+    mine = lambda rows: rows.join(keys, [*SHARD, "folder"], "left_semi").drop("folder")
+    result = tel.activity_extremes_observed(mine(all_idx), mine(all_vals))
     result.write.mode("overwrite").parquet(os.path.join(out_dir, "results",
                                                         f"batch_id={batch_id}"))
     b.unpersist()

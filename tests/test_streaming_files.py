@@ -73,3 +73,14 @@ def test_extremes_stream_across_batches_equals_lifetime_extremes(spark, root):
         out)
     want = jobs.activity_extremes_observed(spark, root)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_many_shards_share_the_folders_of_a_batch(spark, tmp_path):
+    from borehole.streaming import extremes as se
+    index = spark.range(300).selectExpr("1L as id", "id as wellbore_id", "1 as record_id", "timestamp_ntz'2024-01-01 00:00:00' as date",
+                                        "2.5D as depth")
+    values = spark.range(300).selectExpr("id as wellbore_id", "1 as record_id", "1L as idx_id", "'HKLA' as mnemonic",
+                                         "double(id) as value", "string(null) as value_str")
+    se.extremes_batch(se.tagged_streams(index, values), 0, str(tmp_path))
+    assert 1 < len(list((tmp_path / "values" / "batch_id=0").rglob("*.parquet"))) <= se.FOLDERS
+    assert sorted(r.min_value for r in se.current_extremes(spark, str(tmp_path)).collect()) == list(range(300))
