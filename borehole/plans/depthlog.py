@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from borehole.functions import columns as C
 from borehole.operators.las import MARKER
+from borehole.operators.telemetry import by_sample
 from borehole.operators.timeline import GENERAL
 
 INTERVAL = 10
@@ -43,7 +44,7 @@ def depth_log(index: DataFrame, values: DataFrame, interval: float = INTERVAL) -
     measured = values.where((F.col("record_id") == GENERAL) & ~F.col("mnemonic").isin(*C.STATE_CHANNELS)
                             & F.col("value").isNotNull() & ~F.isnan("value"))
     top = (F.floor(F.col("depth") / interval) * interval).cast("double")
-    readings = (measured.select("wellbore_id", F.col("idx_id").alias("id"), "mnemonic", "value")
+    readings = (by_sample(measured, ("wellbore_id",)).select("wellbore_id", F.col("idx_id").alias("id"), "mnemonic", "value")
                 .join(new_hole(index), ["wellbore_id", "id"])
                 .groupBy("wellbore_id", "id", "date", top.alias("top"), "mnemonic").agg(F.min("value").alias("value")))
     return readings.groupBy("wellbore_id", "top", "mnemonic").agg(

@@ -6,7 +6,7 @@ import pytest
 
 from borehole import jobs, schemas
 from borehole.operators import telemetry as tel
-from borehole.plans import export
+from borehole.plans import depthlog, export
 
 from .conftest import assert_same_rows
 
@@ -37,9 +37,9 @@ def test_matches_reference_sql(spark, root, duck, name, sql):
 
 
 @pytest.mark.parametrize("run", [
-    tel.sample_rows, tel.channel_coverage, export.telemetry_export,
+    tel.sample_rows, tel.channel_coverage, export.telemetry_export, depthlog.depth_log,
     lambda i, v: tel.sample_activity(i, v, i.sparkSession.createDataFrame([(1, "a")], "id int, name_ru string")),
-], ids=["sample_rows", "channel_coverage", "telemetry_export", "sample_activity"])
+], ids=["sample_rows", "channel_coverage", "telemetry_export", "depth_log", "sample_activity"])
 def test_more_readings_are_joined_by_more_tasks(spark, monkeypatch, run):
     monkeypatch.setattr(tel, "TASK_READINGS", 10)
     index = spark.createDataFrame([], schemas.TELEMETRY_INDEX)
