@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from borehole.session import materialize
+
 # Channels used as features.
 FEATURE_CHANNELS = ("HKLA", "WOBA", "RPMA", "TQA", "SPPA", "MFIA", "ROPA", "BPOS")
 # Stand-in for a missing reading; far outside every channel's physical range.
@@ -55,22 +57,28 @@ def labelled_samples(index: DataFrame, values: DataFrame, activity_codes: DataFr
 
 def train_and_predict(samples: DataFrame, split: datetime, seed: int = 42,
                       trees: int = 60, depth: int = 10) -> DataFrame:
-    """Train on samples dated before ``split``; predict those on or after it."""
+    """Train on samples dated before ``split``; predict those on or after it.
+
+    The forest counts every class up to the highest label in every node, so it
+    learns the position of a code among the codes present instead of the code.
+    """
     cut = F.lit(split.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     features = [c for c in samples.columns if c.startswith("f_") or c.startswith("has_")]
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees,
+    codes = sorted(row.label for row in samples.select("label").distinct().collect())
+    place = F.array_position(F.array(*map(F.lit, codes)), F.col("label")) - 1
+    forest = RandomForestClassifier(labelCol="place", featuresCol="features", numTrees=trees,
                                     maxDepth=depth, seed=seed, maxBins=64)
-    train = (samples.filter(F.col("date") < cut).repartition(TRAINING_PARTITIONS, "wellbore_id", "id")
+    train = (samples.filter(F.col("date") < cut).withColumn("place", place.cast("double")).repartition(TRAINING_PARTITIONS, "wellbore_id", "id")
              .sortWithinPartitions("wellbore_id", "id", "date"))
     test = samples.filter(F.col("date") >= cut)
     model = Pipeline(stages=[assembler, forest]).fit(train)
     scored = model.transform(test)
     return scored.select("wellbore_id", "id", F.col("label").cast("int").alias("actual_code"),
-                         F.col("prediction").cast("int").alias("predicted_code"))
+                         F.get(F.array(*map(F.lit, codes)), F.col("prediction").cast("int")).cast("int").alias("predicted_code"))
 
 
 def rig_activity_classifier(index: DataFrame, values: DataFrame, activity_codes: DataFrame,
                             split: datetime, seed: int = 42) -> DataFrame:
-    samples = labelled_samples(index, values, activity_codes)
+    samples = materialize(labelled_samples(index, values, activity_codes))  # training reads them several times
     return train_and_predict(samples, split, seed)
