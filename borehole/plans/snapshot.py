@@ -1,8 +1,8 @@
 """Telemetry shards as tables partitioned by wellbore and record.
 
 Reports filter on the shard key, so partitioned storage lets the scan read
-only the shards a report needs.  Partitions are replaced whole on a rerun
-(dynamic partition overwrite), so a restarted load never duplicates rows.
+only the shards a report needs.  Partitions are replaced whole on a rerun, so
+a restarted load never duplicates rows.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borehole import schemas
+from borehole.sources.folders import write_partitions
 
 SHARD = ["wellbore_id", "record_id"]
 
 
 def write_partitioned(df: DataFrame, schema, path: str) -> None:
     """Check ``df`` against ``schema`` and write it partitioned by shard."""
-    checked = schemas.conform(df, schema)
-    (checked.repartition(*SHARD).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*SHARD).parquet(path))
+    write_partitions(schemas.conform(df, schema), SHARD, path)
 
 
 def snapshot_load(index: DataFrame, values: DataFrame, out_dir: str) -> DataFrame:
@@ -31,8 +30,8 @@ def snapshot_load(index: DataFrame, values: DataFrame, out_dir: str) -> DataFram
     val_path = os.path.join(out_dir, "telemetry_values")
     write_partitioned(index, schemas.TELEMETRY_INDEX, idx_path)
     write_partitioned(values, schemas.TELEMETRY_VALUES, val_path)
-    stored_idx = spark.read.parquet(idx_path)
-    stored_val = spark.read.parquet(val_path)
+    stored_idx = spark.read.schema(schemas.TELEMETRY_INDEX).parquet(idx_path)
+    stored_val = spark.read.schema(schemas.TELEMETRY_VALUES).parquet(val_path)
 
     def stats(df, name, id_col):
         return df.groupBy(*SHARD).agg(

@@ -11,9 +11,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from borehole import jobs
+from borehole import jobs, schemas
 from borehole.operators import fleet, las, telemetry
-from borehole.plans import export, extremes, loads, mappings, outputs
+from borehole.plans import export, extremes, loads, mappings, outputs, snapshot
 from borehole.sources.tables import Tables
 
 
@@ -141,3 +141,17 @@ def test_chunked_csv_has_one_header_per_wellbore(spark, root, tmp_path):
         rows = list(csv.reader(line for f in files for line in f.read_text(encoding="utf-8").splitlines()))
         assert rows[0] == export.CSV_COLUMNS
         assert [(r[0], r[3], float(r[4])) for r in rows[1:]] == want[int(folder.name.split("=")[1])]
+
+
+def test_snapshot_stores_each_shard_in_one_file(spark, tmp_path):
+    """Repeated rows and rows without a shard are kept, a rerun adds nothing, and an empty table stays empty."""
+    index = spark.createDataFrame([(1, 2, 5, None, 1.0), (1, 2, 5, None, 1.0), (1, 8, 7, None, None), (None, 2, 3, None, 2.0),
+                                   (None, None, None, None, None)], schemas.TELEMETRY_INDEX).repartition(3)
+    values = spark.createDataFrame([], schemas.TELEMETRY_VALUES)
+    for _ in range(2):
+        found = {tuple(r) for r in snapshot.snapshot_load(index, values, str(tmp_path)).collect()}
+        assert found == {("telemetry_index", 1, 2, 2, 5, 5), ("telemetry_index", 1, 8, 1, 7, 7),
+                         ("telemetry_index", None, 2, 1, 3, 3), ("telemetry_index", None, None, 1, None, None)}
+    stored = spark.read.schema(schemas.TELEMETRY_INDEX).parquet(f"{tmp_path}/telemetry_index")
+    assert sorted(map(str, stored.select(index.columns).collect())) == sorted(map(str, index.collect()))
+    assert len(list(tmp_path.glob("telemetry_index/*/*/*.parquet"))) == 4
