@@ -18,6 +18,7 @@ from borehole import schemas
 from borehole.operators import las, telemetry
 from borehole.plans.mappings import read_mapping_draft, write_mapping_draft
 from borehole.session import materialize
+from borehole.sources.folders import write_partitions
 from borehole.streaming.common import exists
 
 SHARD = ["wellbore_id", "record_id"]
@@ -88,10 +89,14 @@ class TelemetryLoads:
         """
         load = self.last_load() + 1
 
-        def write(name: str, rows: DataFrame, *by: str) -> DataFrame:
+        def write(name: str, rows: DataFrame) -> None:
+            rows.write.mode("overwrite").parquet(os.path.join(self.folder, name, f"load={load}"))
+
+        def write_shards(name: str, rows: DataFrame) -> None:
             path = os.path.join(self.folder, name, f"load={load}")
-            rows.write.mode("overwrite").partitionBy(*by).parquet(path)
-            return self.spark.read.schema(rows.schema).parquet(path)
+            # clears what a stopped load has left
+            self.spark.createDataFrame([], rows.schema).write.mode("overwrite").partitionBy(*SHARD).parquet(path)
+            write_partitions(rows, SHARD, path)
 
         write("rejects", batch.rejected())
         accepted = materialize(batch.accepted())
@@ -101,8 +106,9 @@ class TelemetryLoads:
         rows = materialize(batch.index_rows(las.high_water(self.index())))
         values = materialize(batch.value_rows(rows).withColumn("value_str", F.lit(None).cast("string")))
         names = lambda schema: [f.name for f in schema]
-        index = write("telemetry_index", rows.select(names(schemas.TELEMETRY_INDEX)), *SHARD)
-        write("telemetry_values", values.select(names(schemas.TELEMETRY_VALUES)), *SHARD)
+        index = rows.select(names(schemas.TELEMETRY_INDEX))
+        write_shards("telemetry_index", index)
+        write_shards("telemetry_values", values.select(names(schemas.TELEMETRY_VALUES)))
         touched = materialize(index.select(*SHARD).distinct())
         mine = lambda table: table.join(touched, SHARD, "left_semi")
         write("curve_extents", telemetry.curve_extents(

@@ -155,3 +155,13 @@ def test_snapshot_stores_each_shard_in_one_file(spark, tmp_path):
     stored = spark.read.schema(schemas.TELEMETRY_INDEX).parquet(f"{tmp_path}/telemetry_index")
     assert sorted(map(str, stored.select(index.columns).collect())) == sorted(map(str, index.collect()))
     assert len(list(tmp_path.glob("telemetry_index/*/*/*.parquet"))) == 4
+
+
+def test_las_loads_write_one_file_per_shard(spark, root, tmp_path):
+    t = Tables(spark, root)
+    store = loads.TelemetryLoads(t.telemetry_index, t.telemetry_values, str(tmp_path))
+    # many tasks hold rows of the same wellbore
+    store.append(store.new_files(t.las_files.repartition(4), t.channel_catalog, t.wells))
+    for name in ("telemetry_index", "telemetry_values"):
+        folders = list(tmp_path.glob(f"{name}/load=1/wellbore_id=*/record_id=*"))
+        assert folders and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
