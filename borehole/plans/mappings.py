@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 
 def write_mapping_draft(draft: DataFrame, out_dir: str, sep: str = "|") -> None:
-    """Save the proposed mapping per file as separated text with a header."""
+    """Save the proposed mapping per file as separated text with a header.
+
+    Making a file takes longer than filling it, so files are dealt to a fixed
+    number of tasks, which Spark doesn't merge for their small size.
+    """
+    tasks = draft.sparkSession.sparkContext.defaultParallelism
     (draft.withColumn("file", F.regexp_replace(F.col("path"), "[^A-Za-z0-9_.-]", "_"))
-     .repartition("file").sortWithinPartitions("position")
+     .repartition(tasks, "file").sortWithinPartitions("position")
      .write.mode("overwrite").option("sep", sep).option("header", "true")
      .partitionBy("file").csv(out_dir))
 

@@ -165,3 +165,11 @@ def test_las_loads_write_one_file_per_shard(spark, root, tmp_path):
     for name in ("telemetry_index", "telemetry_values"):
         folders = list(tmp_path.glob(f"{name}/load=1/wellbore_id=*/record_id=*"))
         assert folders and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+
+
+def test_mappings_of_many_files_are_written_by_several_tasks(spark, tmp_path):
+    draft = spark.createDataFrame([(f"/data/las/1/1/{i}.las", 1, "DEPT") for i in range(40)],
+                                  "path string, position int, curve string")
+    mappings.write_mapping_draft(draft, str(tmp_path))
+    files = list(tmp_path.glob("file=*/*.csv"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
