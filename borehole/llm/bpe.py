@@ -177,6 +177,21 @@ def _once(kind: str, shared: Broadcast, make: Callable):
     return _LOADED[kind][1]
 
 
+def _encoded(texts: pa.Array, shared: Broadcast) -> pa.ListArray:
+    found = _once("encoder", shared, Encoder)
+    ids = [i for stretch in _stretches(texts) for i in found.encode(stretch)]
+    found.known.clear()  # the worker lives on and may serve other work next
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decoded(ids: pa.ListArray, shared: Broadcast) -> pa.Array:
+    tokens = _once("decoder", shared, lambda ranks: {rank: token for token, rank in ranks.items()})
+    flat, ends = ids.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+    return pa.array([b"".join(map(tokens.__getitem__, flat[a:b].tolist()))
+                     for a, b in zip([0, *ends], ends, strict=False)], pa.binary())
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str | Column], Column]:
     """A column function from texts to arrays of token ids.
 
@@ -189,11 +204,7 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str | Col
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = _once("encoder", shared, Encoder)
-        ids = [i for stretch in _stretches(texts) for i in found.encode(stretch)]
-        found.known.clear()  # the worker lives on and may serve other work next
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return _encoded(texts, shared)
 
     return encode.asNondeterministic()  # so Spark encodes once, however many columns use the ids
 
@@ -205,14 +216,29 @@ def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str | Col
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        tokens = _once("decoder", shared, lambda ranks: {rank: token for token, rank in ranks.items()})
-        flat, ends = ids.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
-        return pa.array([b"".join(map(tokens.__getitem__, flat[a:b].tolist()))
-                         for a, b in zip([0, *ends], ends, strict=False)], pa.binary())
+        return _decoded(ids, shared)
 
     return decode
 
 
+def coder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str | Column], Column]:
+    """A column function from texts to their token ``ids`` and ``round_trip``, whether these decode to the text.
+
+    It does the work of an encoder and a decoder in one Python worker per task, where the two
+    in a row need one each, which stay in memory.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
+    def code(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, shared)
+        same = pc.equal(_decoded(ids, shared), pc.fill_null(texts.cast(pa.binary()), b""))
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    return code.asNondeterministic()  # so Spark encodes once for both fields
+
+
 def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts of the stored documents, with digests of their ids and of the decoded bytes.
 
@@ -235,7 +261,6 @@ def tokenised(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     ranks = load_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    text = F.coalesce(F.col("row")["text"].cast("binary"), F.lit(b""))
-    coded = beside(docs, encoder(spark, ranks)("text").alias("ids"))
-    return unpacked(coded, docs.drop("text", "ids", "round_trip"), ids=F.col("ids"),
-                    round_trip=decoder(spark, ranks)("ids") == text)
+    coded = beside(docs, coder(spark, ranks)("text").alias("coded"))
+    return unpacked(coded, docs.drop("text", "ids", "round_trip"), ids=F.col("coded.ids"),
+                    round_trip=F.col("coded.round_trip"))

@@ -32,8 +32,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 #: Fingerprints of one key that a task compares at once; larger groups are split into pairs of blocks.
 BLOCK = 2048
-#: Fingerprints whose keys, some 65 each, are made together.
+#: Fingerprints whose keys, some 65 each, are made together, and those that a task makes keys for.
 KEYED = 1000
+TASK = 10_000
 
 #: (offset, width) of the segments.
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
@@ -185,7 +186,8 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     up in different components, but not every pair is listed, and some may be
     listed twice.  The fingerprints under a key are compared in blocks, so a
     key shared by very many is spread over tasks.  Each fingerprint has some 65
-    keys, far more than its table's size suggests, so they are joined by sorting.
+    keys, far more than its table's size suggests, so they are joined by sorting
+    and made by as many tasks as the number of fingerprints asks for.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the keys find fingerprints that differ in up to 3 bits")
@@ -195,7 +197,8 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         rows, keys = candidate_keys(values)
         return {"key": keys, "fp": values[rows]}
 
-    keyed = by_batch(fps.select("fp"), run, "key long, fp long", KEYED)
+    dealt = fps.select("fp").repartition(fps.count() // TASK + 1, "fp")
+    keyed = by_batch(dealt, run, "key long, fp long", KEYED)
     shared = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("lo"), F.max("fp").alias("hi"))
               .where("lo < hi").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")

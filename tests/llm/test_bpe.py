@@ -39,3 +39,10 @@ def test_round_trip_of_odd_rows(spark, ranks, monkeypatch):
     assert coded.where(F.size("ids") == 0).count() == 2
     assert {r.round_trip for r in bpe.tokenised(docs).collect()} == {True}
     assert bpe.tokenised(docs.limit(0)).count() == 0
+
+
+def test_texts_are_coded_by_one_python_worker_per_task(spark):
+    """Workers stay in memory after their task, so encoding and decoding share one."""
+    docs = spark.createDataFrame([(1, "The rig drills.")], "doc_id long, text string")
+    plan = bpe.tokenised(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

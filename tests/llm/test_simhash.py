@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -90,6 +91,15 @@ def test_keys_are_never_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_keys_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
+    """A small file of fingerprints is one task to read, but not to make their keys."""
+    monkeypatch.setattr(simhash, "TASK", 100)
+    spark.range(1000).selectExpr("xxhash64(id) as fp").coalesce(1).write.parquet(str(tmp_path / "fps"))
+    links = simhash.fingerprint_links(spark.read.parquet(str(tmp_path / "fps")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(fp#\d+L, 11\)", plan)
+
+
 def test_groups_of_odd_texts(spark):
     rng = random.Random(2)
     words = ["well", "rig", "mud", "Pump", "ДАТА", "été", "bit", "hole", "log", "core"]
